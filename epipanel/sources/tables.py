@@ -40,6 +40,18 @@ FEED_COLUMNS = [f.name for f in FEED_SCHEMA.fields]
 FEED_CUMULATIVE = ["total_vaccinations", "people_vaccinated",
                    "people_fully_vaccinated", "total_boosters"]
 
+# Columns of the daily case file, in declared order.
+DAILY_COLUMNS = [
+    "iso_code", "continent", "country", "location", "date", "total_cases", "new_cases",
+    "total_deaths", "new_deaths", "reproduction_rate", "icu_patients", "hosp_patients",
+    "weekly_icu_admissions", "weekly_hosp_admissions", "total_tests", "new_tests",
+    "positive_rate", "tests_per_case", "tests_units", "stringency_index", "population",
+    "population_density", "median_age", "aged_65_older", "aged_70_older", "gdp_per_capita",
+    "extreme_poverty", "cardiovasc_death_rate", "diabetes_prevalence", "female_smokers",
+    "male_smokers", "handwashing_facilities", "hospital_beds_per_thousand", "life_expectancy",
+    "human_development_index",
+]
+
 # Static per-area measures repeated on every daily row, in declared order.
 AREA_MEASURES = [
     "population_density", "median_age", "aged_65_older", "aged_70_older",
