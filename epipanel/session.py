@@ -34,6 +34,7 @@ def build_session(master: str | None = None, app_name: str = "epipanel",
         builder = builder.master(master)
     settings = dict(RECOMMENDED_CONF)
     settings.setdefault("spark.ui.enabled", "false")
+    settings.setdefault("spark.ui.showConsoleProgress", "false")
     settings.update(conf or {})
     for key, value in settings.items():
         builder = builder.config(key, value)
