@@ -9,6 +9,8 @@ so reordered or extra columns do not shift values.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,8 +27,13 @@ _WRITE_OPTIONS = {
 
 
 def _normal(path: str) -> str:
+    """Comparable form of a path: local paths absolute, without a file: scheme."""
     p = path.rstrip("/")
-    return p[len("file:"):] if p.startswith("file:") else p
+    if p.startswith("file:"):
+        p = "/" + p[len("file:"):].lstrip("/")
+    elif "://" not in p:
+        p = os.path.abspath(p)
+    return p
 
 
 def refuse_input_overlap(df: DataFrame, output: str) -> None:
