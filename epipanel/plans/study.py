@@ -135,10 +135,11 @@ def lagged_correlation_frame(daily: DataFrame, feed: DataFrame,
                              max_lag: int = MAX_LAG_DAYS) -> DataFrame:
     """Correlation of coverage on day t with the case rate on day t + k, k = 0..max_lag.
 
-    The case rate k days ahead comes from a one-day range frame of a window
-    per location ordered by day number, for every k in one window pass; the
-    (x, y) pairs are then exploded in place and aggregated by lag, so no join
-    multiplies the daily rows.
+    One window per location, ordered by day number, collects the known case
+    rates of days t..t + max_lag for every row: at most max_lag + 1 entries,
+    since a location has one row per day.  Exploding them in place yields the
+    (x, y) pairs of every lag without a join or an extra shuffle; they are
+    then aggregated by lag.
     """
     areas = location_continents(daily).select("location")
     population = panels.latest_population_frame(daily).select("location", "population")
@@ -146,16 +147,15 @@ def lagged_correlation_frame(daily: DataFrame, feed: DataFrame,
               .join(population, "location", "left"))
     rate = F.when(q("population") > 0, q("new_cases") / q("population") * M.PER_100K)
     series = series.withColumns({"__y": rate, "__day": F.unix_date("date")})
-    base = Window.partitionBy("location").orderBy("__day")
-    ahead = {f"__y{k}": F.first("__y").over(base.rangeBetween(k, k)) for k in range(max_lag + 1)}
-    shifted = series.withColumns(ahead)
-    pairs = shifted.where(q("coverage").isNotNull()).select(
-        "coverage", F.explode(F.array(*[F.struct(F.lit(k).alias("lag"), q(f"__y{k}").alias("y"))
-                                        for k in range(max_lag + 1)])).alias("p"))
-    valid = pairs.where(F.col("p.y").isNotNull()).select(
-        F.col("p.lag").alias("lag_days"), F.col("coverage").alias("x"), F.col("p.y").alias("y"))
-    lags = valid.sparkSession.range(max_lag + 1).select(F.col("id").cast("int").alias("lag_days"))
-    stats = valid.groupBy("lag_days").agg(F.count(F.lit(1)).alias("pairs"),
+    frame = Window.partitionBy("location").orderBy("__day").rangeBetween(0, max_lag)
+    ahead = series.withColumn("__ahead", F.collect_list(
+        F.when(q("__y").isNotNull(), F.struct("__day", "__y"))).over(frame))
+    pairs = ahead.where(q("coverage").isNotNull()).select(
+        "coverage", "__day", F.explode("__ahead").alias("a")).select(
+        (F.col("a.__day") - q("__day")).cast("int").alias("lag_days"),
+        F.col("coverage").alias("x"), F.col("a.__y").alias("y"))
+    lags = pairs.sparkSession.range(max_lag + 1).select(F.col("id").cast("int").alias("lag_days"))
+    stats = pairs.groupBy("lag_days").agg(F.count(F.lit(1)).alias("pairs"),
                                           pearson("x", "y").alias("correlation"))
     return lags.join(stats, "lag_days", "left").select(
         "lag_days", F.coalesce("pairs", F.lit(0)).cast("bigint").alias("pairs"), "correlation")
