@@ -143,8 +143,10 @@ def staged_panel_frame(feed: DataFrame, daily: DataFrame, new_wide: DataFrame,
              .withColumn("__form", header_form("location")))
     cases = combine_case_matrices_frame(new_wide, total_wide).select(
         F.col("location").alias("__form"), "date", "new_cases", "total_cases")
-    joined = (enriched.join(forms, "location", "inner")
-              .join(cases, ["__form", "date"], "inner"))
+    # Re-key the small case table by location first, so the large panel side
+    # keeps its partitioning by location through the join and the look-ahead.
+    cases_by_location = cases.join(forms, "__form", "inner").drop("__form")
+    joined = enriched.join(cases_by_location, KEYS, "inner")
     return _features(joined, lead).select(*STAGED_COLUMNS)
 
 
