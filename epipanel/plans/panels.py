@@ -180,7 +180,7 @@ def latest_population(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_population_frame(S.read_daily(spark, data_dir))
 
 
-# Reference SQL (DuckDB dialect) stating what the panels return, over views
+# Expected-result SQL (DuckDB dialect) stating what the panels return, over views
 # named after the tables.  The tests compare the Spark plans with it.
 
 CURRENT_REPORTS_SQL = """

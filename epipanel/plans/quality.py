@@ -341,7 +341,7 @@ def panel_span_summary(spark, data_dir):
     return panel_span_frame(S.read_daily(spark, data_dir), S.read_feed(spark, data_dir))
 
 
-# Reference SQL (DuckDB dialect) for the quality jobs.
+# Expected-result SQL (DuckDB dialect) for the quality jobs.
 
 _REASON_SQL = """CASE
   WHEN date > CAST(published_at AT TIME ZONE 'UTC' AS DATE) THEN 'date_after_publication'

@@ -375,7 +375,7 @@ def source_host_summary(spark, data_dir):
     return source_host_frame(S.read_sources(spark, data_dir))
 
 
-# Reference SQL (DuckDB dialect) for the reports.
+# Expected-result SQL (DuckDB dialect) for the reports.
 
 _CUR = panels.CURRENT_REPORTS_SQL
 _POP = panels.LATEST_POPULATION_SQL

@@ -297,7 +297,7 @@ def sampled_panel(spark, data_dir, fraction: float = 0.01, seed: int = 17):
     return sampled_frame(_panel(spark, data_dir), fraction, seed)
 
 
-# Reference SQL (DuckDB dialect) for the study queries.
+# Expected-result SQL (DuckDB dialect) for the study queries.
 
 _PANEL = panels.ONE_SHOT_PANEL_SQL
 _CONT = ("SELECT location, max(continent) AS continent FROM covid_daily "

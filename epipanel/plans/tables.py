@@ -228,7 +228,7 @@ def latest_vaccination_snapshot(spark, data_dir, output=None):
     return _emit(latest_vaccination_snapshot_frame(S.read_feed(spark, data_dir)), output)
 
 
-# Reference SQL (DuckDB dialect) for the tables and checks.
+# Expected-result SQL (DuckDB dialect) for the tables and checks.
 
 _ROUND = "CAST(round({0}) AS BIGINT)"
 

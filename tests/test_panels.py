@@ -1,4 +1,4 @@
-"""The panels against reference SQL at sf0.01, plus hand-built edge cases."""
+"""The panels against expected-result SQL at sf0.01, plus hand-built edge cases."""
 
 from __future__ import annotations
 

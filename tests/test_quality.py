@@ -1,4 +1,4 @@
-"""Quality jobs against reference SQL at sf0.01 and on the odd-rows copy."""
+"""Quality jobs against expected-result SQL at sf0.01 and on the odd-rows copy."""
 
 from __future__ import annotations
 
@@ -51,6 +51,7 @@ def test_matches_sql_on_odd_rows(spark, data_root, name, job, sql, keys):
 
 
 def test_validation_rules_apply_in_order(spark):
+    # Made-up reports for the test, one per rule plus a valid one.
     ts = dt.datetime(2021, 1, 2, 23, 0)
     rows = [
         (1, "A", "AAA", dt.date(2021, 1, 3), ts, -1.0, 5.0, 9.0, None),

@@ -1,4 +1,4 @@
-"""Reports against reference SQL at sf0.01 and on the odd-rows copy."""
+"""Reports against expected-result SQL at sf0.01 and on the odd-rows copy."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Study queries: reference SQL where the result is exact, brute force otherwise."""
+"""Study queries: expected-result SQL where the result is exact, brute force otherwise."""
 
 from __future__ import annotations
 
@@ -112,6 +112,7 @@ def test_sample_is_reproducible_and_sized(spark, sf001):
 
 
 def test_asof_never_uses_a_later_report(spark):
+    # Made-up case rows and reports for the test, one of them revised later.
     daily = spark.createDataFrame(
         [("A", dt.date(2021, 1, d), 1.0) for d in (1, 2, 3, 5)],
         "location string, date date, new_cases double")

@@ -1,4 +1,4 @@
-"""Declared tables and key checks against reference SQL, plus injected violations."""
+"""Declared tables and key checks against expected-result SQL, plus injected violations."""
 
 from __future__ import annotations
 
@@ -40,6 +40,7 @@ def test_matches_sql(spark, sf001, name, job, sql, keys):
 
 
 def test_primary_key_check_reports_injected_violations(spark):
+    # Made-up keys for the test: a repeat, a null code and a null date.
     rows = [("AAA", dt.date(2021, 1, 1)), ("AAA", dt.date(2021, 1, 1)),
             ("AAA", dt.date(2021, 1, 2)), (None, dt.date(2021, 1, 3)),
             ("BBB", None)]
