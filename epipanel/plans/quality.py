@@ -145,6 +145,31 @@ def completeness_profile(df: DataFrame, table_name: str) -> DataFrame:
                        (F.col("c.nulls") / F.col("__rows")).alias("null_share"))
 
 
+def outlier_case_spikes_frame(daily: DataFrame, window_days: int = 28, min_values: int = 14,
+                              min_cases: float = 100.0, factor: float = 10.0) -> DataFrame:
+    """Days whose new cases exceed ``factor`` times the median of the location's
+    previous ``window_days`` days (at least ``min_values`` known values), such
+    as backlog dumps.  The median is taken from the sorted known values of a
+    bounded range frame of one window per location, so a frame never holds
+    more than ``window_days`` values."""
+    days = distinct_rows(daily.select("location", "date", "new_cases"), ["location", "date"],
+                         ["new_cases"])
+    frame = (Window.partitionBy("location").orderBy(F.unix_date("date"))
+             .rangeBetween(-window_days, -1))
+    window_values = days.select("location", "date", "new_cases",
+                                F.array_sort(F.collect_list("new_cases").over(frame)).alias("__v"))
+    n = F.size("__v")
+    middle = F.when(n % 2 == 1, F.element_at("__v", ((n + 1) / 2).cast("int"))).otherwise(
+        (F.element_at("__v", (n / 2).cast("int"))
+         + F.element_at("__v", (n / 2 + 1).cast("int"))) / 2)
+    with_base = window_values.select("location", "date", "new_cases",
+                                     F.when(n >= min_values, middle).alias("baseline_median"))
+    spikes = with_base.where(q("baseline_median").isNotNull() & (q("new_cases") >= min_cases)
+                             & (q("new_cases") > q("baseline_median") * factor))
+    return spikes.select("location", "date", "new_cases", "baseline_median",
+                         M.safe_ratio("new_cases", "baseline_median").alias("ratio"))
+
+
 def population_change_audit_frame(daily: DataFrame) -> DataFrame:
     """Locations whose population changes between consecutive reported dates."""
     days = distinct_rows(daily.where(q("population").isNotNull())
@@ -310,6 +335,10 @@ def column_completeness_profile(spark, data_dir):
     return completeness_profile(daily, S.DAILY).unionByName(completeness_profile(feed, S.FEED))
 
 
+def outlier_case_spikes(spark, data_dir):
+    return outlier_case_spikes_frame(S.read_daily(spark, data_dir))
+
+
 def population_change_audit(spark, data_dir):
     return population_change_audit_frame(S.read_daily(spark, data_dir))
 
@@ -440,6 +469,17 @@ COLUMN_COMPLETENESS_PROFILE_SQL = (_completeness_sql("covid_daily", S.DAILY_COLU
                                    + "\nUNION ALL\n"
                                    + _completeness_sql("vaccinations", S.FEED_COLUMNS))
 
+OUTLIER_CASE_SPIKES_SQL = """
+WITH d AS (SELECT DISTINCT location, date, new_cases FROM covid_daily),
+b AS (SELECT *,
+        count(new_cases) OVER w AS k, median(new_cases) OVER w AS m
+      FROM d
+      WINDOW w AS (PARTITION BY location ORDER BY date
+                   RANGE BETWEEN INTERVAL 28 DAYS PRECEDING AND INTERVAL 1 DAY PRECEDING))
+SELECT location, date, new_cases, m AS baseline_median, new_cases / nullif(m, 0) AS ratio
+FROM b WHERE k >= 14 AND new_cases >= 100 AND new_cases > 10 * m
+"""
+
 POPULATION_CHANGE_AUDIT_SQL = """
 WITH d AS (SELECT DISTINCT location, date, population FROM covid_daily
            WHERE population IS NOT NULL),

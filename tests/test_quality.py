@@ -23,6 +23,8 @@ CASES = [
      ["source", "location", "date", "measure"]),
     ("column_completeness_profile", Q.column_completeness_profile,
      Q.COLUMN_COMPLETENESS_PROFILE_SQL, ["table_name", "column_name"]),
+    ("outlier_case_spikes", Q.outlier_case_spikes, Q.OUTLIER_CASE_SPIKES_SQL,
+     ["location", "date"]),
     ("population_change_audit", Q.population_change_audit, Q.POPULATION_CHANGE_AUDIT_SQL,
      ["location"]),
     ("vaccination_reporting_gaps", Q.vaccination_reporting_gaps,
