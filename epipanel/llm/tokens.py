@@ -15,8 +15,10 @@ import pyarrow as pa
 
 SLICE_BYTES = 1 << 20
 
-_SPACE = np.zeros(256, bool)
-_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+SPACE = np.zeros(256, bool)
+SPACE[[0x20, *range(0x09, 0x0E)]] = True
+#: Every ASCII character but letters and digits.
+PUNCTUATION = np.array([i < 128 and not chr(i).isalnum() for i in range(256)])
 _LETTER = np.random.default_rng(20240607).integers(0, 2**64, 256, np.uint64)
 _LETTER[ord("A"):ord("Z") + 1] = _LETTER[ord("a"):ord("z") + 1]
 _STEP = 0x9E3779B97F4A7C15
@@ -71,10 +73,10 @@ def _powers(count: int) -> np.ndarray:
     return np.multiply.accumulate(steps)
 
 
-def words(column: pa.Array) -> Words:
-    """Hash every word of every text."""
+def words(column: pa.Array, separators: np.ndarray = SPACE) -> Words:
+    """Hash every word of every text; ``separators`` marks the bytes that no word holds."""
     data, offsets = utf8_bytes(column)
-    solid = ~_SPACE[data]
+    solid = ~separators[data]
     begins = solid.copy()
     begins[1:] &= ~solid[:-1]
     inner = offsets[:-1][offsets[:-1] < len(data)]
