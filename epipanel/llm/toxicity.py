@@ -23,7 +23,7 @@ from epipanel.llm.tokens import PUNCTUATION, words
 BUCKETS, FACTORS = 1 << 18, 4
 TRAINING_TEXTS, TRAINING_CHARS = 8_000, 10_000
 LEAST_TEXTS, LEAST_SHARE = 5, 0.01
-EPOCHS, BATCH_TEXTS, RATE, SHRINK = 12, 64, 0.05, 0.3
+STEPS, BATCH_TEXTS, RATE, SHRINK = 500, 128, 0.05, 0.3
 TOXIC_FROM = 0.5
 
 
@@ -84,15 +84,16 @@ def train(texts: pa.Array, y: np.ndarray, seed: int = 7) -> FactorizationMachine
     slot, text = slot[slot > 0], text[slot > 0]
     first = np.searchsorted(text, np.arange(len(y) + 1))
     draw, adam = np.random.default_rng(seed), Adam(machine.weights, RATE)
-    for epoch in range(EPOCHS):
-        adam.rate = RATE * (1 - epoch / EPOCHS)
-        order = draw.permutation(len(y))
-        for i in range(0, len(y), BATCH_TEXTS):
-            rows = order[i:i + BATCH_TEXTS]
-            at = np.concatenate([np.arange(first[r], first[r + 1]) for r in rows])
-            own = np.repeat(np.arange(len(rows)), np.diff(first)[rows])
-            adam.step(machine.gradients(slot[at], own, y[rows]))
-            machine.shrink(adam.rate * SHRINK)
+    rows = np.zeros(0, np.int64)
+    for step in range(STEPS if len(y) else 0):
+        adam.rate = RATE * (1 - step / STEPS)
+        while len(rows) < BATCH_TEXTS:
+            rows = np.concatenate([rows, draw.permutation(len(y))])
+        now, rows = rows[:BATCH_TEXTS], rows[BATCH_TEXTS:]
+        at = np.concatenate([np.arange(first[r], first[r + 1]) for r in now])
+        own = np.repeat(np.arange(len(now)), np.diff(first)[now])
+        adam.step(machine.gradients(slot[at], own, y[now]))
+        machine.shrink(adam.rate * SHRINK)
     return machine
 
 
