@@ -51,7 +51,7 @@ FOUND_SQL = "doc_id bigint, n bigint, set_a bigint, set_b bigint, keys array<big
 
 def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingle hashes of each text in order, and where each text's begin."""
-    hashes, first = words(texts)
+    hashes, first, _ = words(texts)
     lengths = np.diff(first)
     text = np.repeat(np.arange(len(lengths)), lengths)
     left = first[1:][text] - np.arange(len(hashes))

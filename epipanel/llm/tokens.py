@@ -21,14 +21,20 @@ SPACE[[0x20, *range(0x09, 0x0E)]] = True
 PUNCTUATION = np.array([i < 128 and not chr(i).isalnum() for i in range(256)])
 _LETTER = np.random.default_rng(20240607).integers(0, 2**64, 256, np.uint64)
 _LETTER[ord("A"):ord("Z") + 1] = _LETTER[ord("a"):ord("z") + 1]
+_LOWER = np.arange(256, dtype=np.uint16)
+_LOWER[ord("A"):ord("Z") + 1] += 32
 _STEP = 0x9E3779B97F4A7C15
 
 
 class Words(NamedTuple):
-    """Word hashes of a run of texts; text i has ``hashes[first[i]:first[i + 1]]``."""
+    """Words of a run of texts; text i has ``hashes[first[i]:first[i + 1]]``.
+
+    ``endings`` tells the last two bytes of each word.
+    """
 
     hashes: np.ndarray
     first: np.ndarray
+    endings: np.ndarray
 
 
 def text_slices(batch: pa.RecordBatch, column: str = "text",
@@ -86,8 +92,10 @@ def words(column: pa.Array, separators: np.ndarray = SPACE) -> Words:
     counts = np.zeros(len(data) + 1, np.int64)
     np.cumsum(begins, out=counts[1:])
     if not len(at):
-        return Words(np.zeros(0, np.uint64), counts[offsets])
+        return Words(np.zeros(0, np.uint64), counts[offsets], np.zeros(0, np.uint16))
     lengths = np.diff(at, append=len(kept))
     place = np.arange(len(kept)) - np.repeat(at, lengths)
     terms = _LETTER[kept] * _powers(int(lengths.max()))[place]
-    return Words(mixed(np.add.reduceat(terms, at)), counts[offsets])
+    last = at + lengths - 1
+    endings = _LOWER[kept[last]] + np.where(lengths > 1, _LOWER[kept[last - 1]], 0) * np.uint16(256)
+    return Words(mixed(np.add.reduceat(terms, at)), counts[offsets], endings.astype(np.uint16))

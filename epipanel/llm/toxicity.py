@@ -29,7 +29,7 @@ TOXIC_FROM = 0.5
 
 def terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The distinct hashed terms of each text, and the text that each belongs to."""
-    hashes, first = words(texts, PUNCTUATION)
+    hashes, first, _ = words(texts, PUNCTUATION)
     text = np.repeat(np.arange(len(texts)), np.diff(first))
     keys = np.unique(text.astype(np.int64) * BUCKETS + (hashes % np.uint64(BUCKETS)).astype(np.int64))
     return keys % BUCKETS, keys // BUCKETS
