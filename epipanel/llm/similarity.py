@@ -89,8 +89,10 @@ def _deal(buckets: int):
                 n = np.diff(first)
                 set_a, set_b = (np.diff(np.append(np.uint64(0), np.cumsum(x))[first]).view(np.int64)
                                 for x in (keys, mixed(keys ^ _FACTOR)))
-                yield _rows([0 if not len(ids) else int(ids[0]) % buckets], "document", [0, len(ids)],
-                            ids, n, set_a, set_b)
+                order = np.argsort(ids % buckets, kind="stable")
+                to, starts = np.unique(ids[order] % buckets, return_index=True)
+                yield _rows(to, "document", np.append(starts, len(ids)), ids[order], n[order],
+                            set_a[order], set_b[order])
                 order = np.lexsort((ids, set_b, set_a, n))
                 fresh = np.ones(len(order), bool)
                 fresh[1:] = np.any([np.diff(x[order]) != 0 for x in (n, set_a, set_b)], axis=0)
@@ -106,12 +108,12 @@ def _deal(buckets: int):
                 for kind, some in (("asked", ~inner), ("shared", inner)):
                     k, t = key[some], text[some]
                     to = (k % np.uint64(buckets) if kind == "asked"
-                          else ids[t].astype(np.uint64) % np.uint64(buckets)).astype(np.int64)
+                          else ids[t] % buckets).astype(np.int64)
                     order = np.lexsort((t, to))
                     k, t, to = k[order], t[order], to[order]
                     used, starts = np.unique(to, return_index=True)
                     yield _rows(used, kind, np.append(starts, len(k)), ids[t], set_a[t] % 2**31,
-                                np.zeros(0, np.int64), k)
+                                np.full(len(k), buckets), k)
 
     return deal
 
@@ -119,10 +121,10 @@ def _deal(buckets: int):
 def _rows(buckets, kind: str, starts, docs, a, b, keys) -> pa.RecordBatch:
     starts = np.asarray(starts)
     none = np.zeros(len(starts), np.int64)
+    part = lambda values: _lists(values, starts if len(values) else none)
     return pa.RecordBatch.from_arrays(
         [pa.array(buckets, pa.int32()), pa.array([kind] * len(buckets), pa.string()),
-         _lists(docs, starts), _lists(a, starts), _lists(b, starts if len(b) else none),
-         _lists(keys, starts)], schema=DEALT)
+         part(docs), part(a), part(b), part(keys)], schema=DEALT)
 
 
 def _flat(rows: pa.Table, name: str) -> np.ndarray:
@@ -131,33 +133,51 @@ def _flat(rows: pa.Table, name: str) -> np.ndarray:
 
 
 def _find_shared(rows: pa.Table) -> pa.Table:
-    """For each document of a bucket, the shingles that another class holds too."""
+    """The shingles of a bucket that two or more classes hold, dealt on by document."""
     kind = rows.column("kind").combine_chunks()
-    of = lambda name: rows.filter(pc.equal(kind, name))
-    about, asked, shared = of("document"), of("asked"), of("shared")
+    asked = rows.filter(pc.equal(kind, "asked"))
+    if not len(asked):
+        return rows
     key, doc, tag = (_flat(asked, name) for name in ("keys", "docs", "a"))
     order = np.lexsort((tag, key))
     key, doc, tag = key[order], doc[order], tag[order]
-    start = np.flatnonzero(np.append(True, key[1:] != key[:-1])) if len(key) else np.zeros(0, np.int64)
+    start = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
     size = np.diff(start, append=len(key))
-    several = np.repeat(tag[start] != tag[start + size - 1], size) if len(key) else np.zeros(0, bool)
-    key = np.concatenate([key[several], _flat(shared, "keys")])
-    doc = np.concatenate([doc[several], _flat(shared, "docs")])
+    several = np.repeat(tag[start] != tag[start + size - 1], size)
+    buckets = asked.column("b")[0].as_py()[0]
+    key, doc = key[several], doc[several]
+    order = np.lexsort((doc, doc % buckets))
+    key, doc = key[order], doc[order]
+    to, starts = np.unique(doc % buckets, return_index=True)
+    found = _rows(to, "shared", np.append(starts, len(key)), doc, np.zeros(0, np.int64),
+                  np.zeros(0, np.int64), key)
+    return pa.concat_tables([rows.filter(pc.not_equal(kind, "asked")), pa.Table.from_batches([found])])
+
+
+def _gather(rows: pa.Table) -> pa.Table:
+    """Each document of a bucket, with its shared shingles if they could make a link."""
+    kind = rows.column("kind").combine_chunks()
+    about, shared = (rows.filter(pc.equal(kind, name)) for name in ("document", "shared"))
+    ids, n, set_a, set_b = (_flat(about, c) for c in ("docs", "a", "b", "keys"))
+    key, doc = _flat(shared, "keys"), _flat(shared, "docs")
     order = np.argsort(doc, kind="stable")
     key, doc = key[order], doc[order]
-    owner, first = np.unique(doc, return_index=True)
-    ids = _flat(about, "docs")
-    none = pa.nulls(len(owner), pa.int64())
-    return pa.concat_tables([
-        pa.table([pa.array(ids), *(pa.array(_flat(about, c)) for c in ("a", "b", "keys")),
-                  pa.nulls(len(ids), LONGS)], schema=FOUND),
-        pa.table([pa.array(owner, pa.int64()), none, none, none,
-                  _lists(key, np.append(first, len(key)))], schema=FOUND)])
+    first, last = np.searchsorted(doc, ids, "left"), np.searchsorted(doc, ids, "right")
+    near = (4 * (last - first) >= 3 * n) & (n > 0)
+    size = np.where(near, last - first, 0)
+    starts = np.concatenate([[0], np.cumsum(size)])
+    at = np.arange(starts[-1]) - np.repeat(starts[:-1], size) + np.repeat(first, size)
+    return pa.table([pa.array(ids), pa.array(n), pa.array(set_a), pa.array(set_b),
+                     _lists(key[at], starts)], schema=FOUND)
 
 
 def _fits(one: str, other: str) -> Column:
-    """Whether two sets could overlap enough, by their sizes n and shared shingles s."""
-    return F.expr(f"7 * least({one}.s, {other}.s) >= 3 * ({one}.n + {other}.n)")
+    """Whether two sets could overlap enough if what they have in common begins here.
+
+    ``rest`` counts a set's shared shingles from the signature on.  The first
+    one in common bounds the overlap by the smaller rest.
+    """
+    return F.expr(f"7 * least({one}.rest, {other}.rest) >= 3 * ({one}.n + {other}.n)")
 
 
 def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -169,9 +189,9 @@ def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def signatures(sets: DataFrame) -> DataFrame:
-    """What candidates must have in common: (sig, rep, n, s).
+    """What candidates must have in common: (sig, rep, n, s, rest).
 
-    ``sets`` has rep, n, s and keys, the shared shingles in ascending order.
+    ``sets`` has rep, n, s and keys, the shared shingles, rarest first.
     """
     least = F.ceil(F.col("n") * 0.75)
     prefix = lambda k: F.slice("keys", F.lit(1), F.greatest(F.lit(0), (F.col("s") - least + k).cast("int")))
@@ -181,7 +201,7 @@ def signatures(sets: DataFrame) -> DataFrame:
         F.count("*").alias("rows"))
     lengths = lists.groupBy("key").agg(F.sum("rows").alias("length"))
     scan = {r["class"]: r["cost"] for r in lists.join(lengths, "key").groupBy("class").agg(
-        F.sum(F.col("rows") * F.col("length")).alias("cost")).collect()}
+        F.sum(F.col("rows") * F.log2(F.col("length") + 1)).alias("cost")).collect()}
     subsets = {r["class"]: r["cost"] for r in sized.groupBy("class").agg(
         F.sum(F.expr("size(two) * (size(two) - 1) / 2")).alias("cost")).collect()}
     classes = sorted(scan.keys() | subsets.keys())
@@ -191,12 +211,13 @@ def signatures(sets: DataFrame) -> DataFrame:
     # Two classes to a factor of 4/3 at most: small sets that may link with a
     # large one take part in the lists as well.
     small = F.col("class") < limit
-    pairs = F.flatten(F.transform("two", lambda x, i: F.transform(
-        F.slice(F.col("two"), i + 2, F.size("two")), lambda y: F.xxhash64(x, y))))
-    return sized.select("rep", "n", "s", F.explode(F.concat(
-        F.when(small, pairs).otherwise(F.array().cast("array<bigint>")),
-        F.when(F.col("class") >= limit - 2, F.col("one")).otherwise(F.array().cast("array<bigint>"))
-    )).alias("sig"))
+    sig = lambda value, place: F.struct(value.alias("sig"), (F.col("s") - place).alias("rest"))
+    none = F.array().cast("array<struct<sig:bigint,rest:int>>")
+    subsets = F.flatten(F.transform("two", lambda x, i: F.transform(
+        F.slice(F.col("two"), i + 2, F.size("two")), lambda y: sig(F.xxhash64(x, y), i))))
+    return sized.select("rep", "n", "s", F.inline(F.concat(
+        F.when(small, subsets).otherwise(none),
+        F.when(F.col("class") >= limit - 2, F.transform("one", sig)).otherwise(none))))
 
 
 def link_sets(sets: DataFrame) -> DataFrame:
@@ -211,7 +232,7 @@ def link_sets(sets: DataFrame) -> DataFrame:
             placed = sigs.join(found, sigs["rep"] == found["node"], "left").select(
                 *sigs.columns, F.coalesce("component", "rep").alias("component"))
         central = F.max(F.struct((F.col("s") / F.col("n")).alias("share"), (-F.col("rep")).alias("back"),
-                                 "component", "n", "s"))
+                                 "component", "n", "rest"))
         open_lists = (placed.groupBy("sig").agg(F.min("component").alias("low"),
                                                 F.max("component").alias("high"), central.alias("c"))
                       .where("low < high").select("sig", "c.*", (-F.col("c.back")).alias("rep")))
@@ -241,16 +262,18 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     found = stored(docs.select("doc_id", "text")
                    .mapInArrow(_deal(shuffle_partitions(spark)), DEALT_SQL)
-                   .groupBy("bucket").applyInArrow(_find_shared, FOUND_SQL), "shared-shingles")
-    about = found.where("n is not null").drop("keys")
+                   .groupBy("bucket").applyInArrow(_find_shared, DEALT_SQL)
+                   .groupBy("bucket").applyInArrow(_gather, FOUND_SQL), "shared-shingles")
+    about = found.drop("keys")
     classes = ["n", "set_a", "set_b"]
     firsts = about.where("n > 0").groupBy(*classes).agg(F.min("doc_id").alias("rep"))
     members = stored(about.join(firsts, classes, "left")
                      .select("doc_id", "n", F.coalesce("rep", "doc_id").alias("rep")), "classes")
-    sets = stored(found.where("keys is not null").select("doc_id", "keys")
-                  .groupBy(F.col("doc_id").alias("rep"))
-                  .agg(F.sort_array(F.flatten(F.collect_list("keys"))).alias("keys"))
-                  .join(members.where("doc_id = rep").select("rep", "n"), "rep")
+    near = (found.where(F.size("keys") > 0).select("doc_id", F.explode("keys").alias("key"))
+            .join(members.where("doc_id = rep").select("doc_id", "n"), "doc_id"))
+    often = near.groupBy("key").agg(F.count("*").alias("held")).where("held > 1")
+    sets = stored(near.join(often, "key").groupBy(F.col("doc_id").alias("rep"), "n")
+                  .agg(F.sort_array(F.collect_list(F.struct("held", "key")))["key"].alias("keys"))
                   .select("rep", "n", F.size("keys").alias("s"), "keys")
                   .where("4 * s >= 3 * n"), "near-sets")
     reached = link_sets(sets)
