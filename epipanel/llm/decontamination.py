@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from epipanel.llm.tables import stored, table
 
 MASKS = ((0, 1, 2, 3, 5, 6), (0, 1, 2, 4, 7, 8))
-SPAN = 9
+LEAST_WORDS = 9
 STRETCH, DIFFERENT = 13, 2
 #: Seeds of all benchmark items that are sent to every executor, 16 bytes each.
 MOST_SENT = 1_000_000
@@ -41,16 +41,16 @@ def normal_words(text: Column) -> Column:
 def seeds(words: Column) -> Column:
     """The seeds of all places, those of one place together."""
     def at(place: Column) -> Column:
-        return F.array(*[F.xxhash64(F.lit(k), *[F.get(words, place + step) for step in mask])
-                         for k, mask in enumerate(MASKS)])
+        return F.array(*[F.when(place + mask[-1] < F.size(words), F.xxhash64(
+            F.lit(k), *[F.get(words, place + step) for step in mask])) for k, mask in enumerate(MASKS)])
 
-    last = F.size(words) - SPAN
+    last = F.size(words) - min(mask[-1] for mask in MASKS) - 1
     return F.when(last >= 0, F.flatten(F.transform(F.sequence(F.lit(0), last), at)))
 
 
 def _placed(rows: DataFrame, key: str, place: str) -> DataFrame:
     return (rows.select(key, F.posexplode("seeds").alias("index", "seed"))
-            .select(key, "seed", F.expr(f"index div {len(MASKS)}").cast("int").alias(place)))
+            .where(F.col("seed").isNotNull()).select(key, "seed", F.expr(f"index div {len(MASKS)}").cast("int").alias(place)))
 
 
 def equal_words(words: Column, item: Column, offset: Column) -> Column:
@@ -72,7 +72,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     items = stored(benchmark.select("item_id", normal_words(F.col("text")).alias("item"))
                    .dropDuplicates().withColumn("seeds", seeds(F.col("item")))
-                   .where(F.col("seeds").isNotNull()), "benchmark-seeds")
+                   .where(F.size("item") >= LEAST_WORDS), "benchmark-seeds")
     wanted = _placed(items, "item_id", "item_place")
     if wanted.count() <= MOST_SENT:
         wanted = F.broadcast(wanted)

@@ -179,8 +179,14 @@ def _deal_rare(vocabulary: Vocabulary, buckets: int):
     return deal
 
 
+SUMMED_SQL = "part long, keys array<long>, x array<double>, n array<double>"
+
+
 def _count_rare(rows: pa.Table) -> pa.Table:
-    """Per document the summed log10 of its words' counts; per class its tokens and words."""
+    """Per document the summed log10 of its words' counts; per class its tokens and words.
+
+    Documents are dealt on in parts by doc_id; part -1 has the classes.
+    """
     flat = lambda name: rows.column(name).combine_chunks().flatten().to_numpy()
     doc, word, about = flat("docs"), flat("words"), flat("about")
     training, own, times = about % 2, about // 2 % ENDINGS, about // 2 // ENDINGS
@@ -193,9 +199,25 @@ def _count_rare(rows: pa.Table) -> pa.Table:
     of_kind[place] = own
     tokens = np.bincount(of_kind, count, ENDINGS)
     distinct = np.bincount(of_kind, count > 0, ENDINGS)
-    return pa.table({"doc_id": pa.concat_arrays([pa.array(owner), pa.nulls(ENDINGS, pa.int64())]),
-                     "class": pa.concat_arrays([pa.nulls(len(owner), pa.int64()), pa.array(np.arange(ENDINGS))]),
-                     "x": np.concatenate([log, tokens]), "n": np.concatenate([known, distinct])})
+    parts = rows.column("parts")[0].as_py()
+    order = np.argsort(owner % parts, kind="stable")
+    owner, log, known = owner[order], log[order], known[order]
+    part, starts = np.unique(owner % parts, return_index=True)
+    starts = pa.array(np.concatenate([starts, [len(owner), len(owner) + ENDINGS]]), pa.int32())
+    lists = [pa.ListArray.from_arrays(starts, pa.array(np.concatenate(both))) for both in (
+        (owner, np.arange(ENDINGS)), (log, tokens.astype(float)), (known, distinct.astype(float)))]
+    return pa.table([pa.array(np.append(part, -1)), *lists], ["part", "keys", "x", "n"])
+
+
+def _sum_rare(rows: pa.Table) -> pa.Table:
+    """The sums of each document, or of each class, over all buckets of words."""
+    key, x, n = (rows.column(c).combine_chunks().flatten().to_numpy() for c in ("keys", "x", "n"))
+    keys, at = np.unique(key, return_inverse=True)
+    none = pa.nulls(len(keys), pa.int64())
+    of_class = rows.column("part")[0].as_py() == -1
+    return pa.table([none if of_class else pa.array(keys), pa.array(keys) if of_class else none,
+                     pa.array(np.bincount(at, x)), pa.array(np.bincount(at, n))],
+                    ["doc_id", "class", "x", "n"])
 
 
 def score_language(docs: DataFrame) -> DataFrame:
@@ -209,11 +231,13 @@ def score_language(docs: DataFrame) -> DataFrame:
     tokens = stored(class_sequences(docs, vocabulary), "word-classes")
     rare = stored(docs.mapInArrow(_deal_rare(vocabulary, shuffle_partitions(docs.sparkSession)),
                                   "bucket long, docs array<long>, words array<long>, about array<long>")
-                  .groupBy("bucket").applyInArrow(_count_rare, "doc_id long, class long, x double, n double"),
+                  .withColumn("parts", F.lit(shuffle_partitions(docs.sparkSession)))
+                  .groupBy("bucket").applyInArrow(_count_rare, SUMMED_SQL)
+                  .groupBy("part").applyInArrow(_sum_rare, "doc_id long, class long, x double, n double"),
                   "rare-words")
     one_state = Model(np.ones(1), np.ones((1, 1)), np.ones((vocabulary.size, 1)))
     counts = expected_counts(tokens.where("training"), one_state).emit[:, 0].round()
-    by_class = rare.where("class is not null").groupBy("class").agg(F.sum("n").alias("n")).toPandas()
+    by_class = rare.where("class is not null").select("class", "n").toPandas()
     distinct = np.zeros(ENDINGS)
     distinct[by_class["class"].to_numpy(int)] = by_class["n"].to_numpy()
     total = counts.sum()
@@ -240,7 +264,7 @@ def score_language(docs: DataFrame) -> DataFrame:
 
     scored = tokens.mapInArrow(score, "doc_id long, training boolean, n_tokens long, known double, "
                                       "plain double, path double")
-    sums = rare.where("doc_id is not null").groupBy("doc_id").agg(F.sum("x").alias("x"), F.sum("n").alias("n"))
+    sums = rare.where("doc_id is not null").select("doc_id", "x", "n")
     with_rare = lambda column, other: F.col(column) + F.coalesce(F.col(other), F.lit(0.0))
     return scored.join(sums, "doc_id", "left").select(
         "doc_id", "training", "n_tokens", with_rare("known", "n").cast("long").alias("n_known"),
