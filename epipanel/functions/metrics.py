@@ -85,8 +85,8 @@ def utc_date(ts: Column | str) -> Column:
 
 def hours_after_day_start(ts: Column | str, d: Column | str) -> Column:
     """Hours from 00:00 UTC of date ``d`` to timestamp ``ts``; negative if earlier."""
-    return ((F.unix_seconds(_c(ts)) - F.unix_date(_c(d)).cast("bigint") * F.lit(86400))
-            / F.lit(3600.0))
+    day = F.unix_date(_c(d)).cast("bigint") * F.lit(86_400_000_000)
+    return (F.unix_micros(_c(ts)) - day) / F.lit(3.6e9)
 
 
 def day_start_utc(d: Column | str) -> Column:

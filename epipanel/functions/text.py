@@ -18,7 +18,7 @@ def header_form_text(name: str | None) -> str | None:
     characters than a-z and 0-9 made one underscore, none at either end."""
     if name is None:
         return None
-    decomposed = unicodedata.normalize("NFKD", name)
+    decomposed = unicodedata.normalize("NFD", name)
     plain = "".join(ch for ch in decomposed if not unicodedata.combining(ch))
     return _NON_ALNUM.sub("_", plain.lower()).strip("_")
 

@@ -12,6 +12,7 @@ from epipanel.functions.text import header_form
 from epipanel.operators.panel import current_per_key, distinct_rows, q
 from epipanel.plans import panels
 from epipanel.sources import tables as S
+from epipanel.sources.csv import refuse_input_overlap
 
 # Validation rules of a vaccination report, in the order they are checked.
 RULE_DATE_AFTER_PUBLICATION = "date_after_publication"
@@ -295,14 +296,22 @@ def panel_span_frame(daily: DataFrame, feed: DataFrame) -> DataFrame:
 
 def ingest_vaccination_feed(spark: SparkSession, data_dir: str, output: str | None = None,
                             quarantine_output: str | None = None) -> DataFrame:
-    """Validate the feed; with outputs given, write the quarantine and the current
-    valid reports."""
+    """Validate the feed and return the current valid reports.
+
+    With ``output`` they are written there, and the invalid reports with their
+    reasons to ``quarantine_output``, by default ``output`` with ``_quarantine``.
+    """
     feed = S.read_feed(spark, data_dir)
     current = valid_current_reports_frame(feed)
+    if output and not quarantine_output:
+        quarantine_output = f"{output.rstrip('/')}_quarantine"
+    for target in filter(None, (output, quarantine_output)):
+        refuse_input_overlap(feed, target)
     if quarantine_output:
         quarantine_frame(feed).write.mode("overwrite").parquet(quarantine_output)
     if output:
         current.write.mode("overwrite").parquet(output)
+        return spark.read.schema(current.schema).parquet(output)
     return current
 
 

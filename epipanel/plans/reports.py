@@ -275,12 +275,13 @@ def vaccine_usage_frame(sources: DataFrame) -> DataFrame:
 def vaccine_mix_frame(sources: DataFrame, feed: DataFrame) -> DataFrame:
     current = _current(feed, ["people_vaccinated"])
     latest = latest_values(current, ["location"], ["people_vaccinated"])
-    areas = sources.where(~F.coalesce(q("iso_code").startswith(AGGREGATE_PREFIX),
-                                      F.lit(False)))
-    uses = areas.select("location", F.explode(F.array_distinct("vaccines")).alias("vaccine"))
+    # A vaccine that only aggregates list keeps its row, with no location.
+    area = ~F.coalesce(q("iso_code").startswith(AGGREGATE_PREFIX), F.lit(False))
+    uses = sources.select("location", area.alias("__area"),
+                          F.explode(F.array_distinct("vaccines")).alias("vaccine"))
     return uses.join(latest, "location", "left").groupBy("vaccine").agg(
-        F.count(F.lit(1)).alias("locations"), F.sum("people_vaccinated").alias(
-            "people_vaccinated"))
+        F.count_if("__area").alias("locations"),
+        F.sum(F.when(q("__area"), q("people_vaccinated"))).alias("people_vaccinated"))
 
 
 def source_host_frame(sources: DataFrame) -> DataFrame:
@@ -542,9 +543,9 @@ FROM (SELECT unnest(v) AS vaccine, v FROM s) GROUP BY vaccine
 VACCINE_MIX_COVERAGE_SQL = f"""
 WITH l AS (SELECT location, arg_max(people_vaccinated, date) AS pv FROM ({_CUR})
            WHERE people_vaccinated IS NOT NULL GROUP BY location),
-u AS (SELECT location, unnest(list_distinct(vaccines)) AS vaccine FROM vaccination_sources
-      WHERE NOT coalesce(starts_with(iso_code, 'AGG_'), false))
-SELECT vaccine, count(*) AS locations, sum(l.pv) AS people_vaccinated
+u AS (SELECT location, NOT coalesce(starts_with(iso_code, 'AGG_'), false) AS area,
+             unnest(list_distinct(vaccines)) AS vaccine FROM vaccination_sources)
+SELECT vaccine, count(*) FILTER (area) AS locations, sum(l.pv) FILTER (area) AS people_vaccinated
 FROM u LEFT JOIN l USING (location) GROUP BY vaccine
 """
 

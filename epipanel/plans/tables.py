@@ -17,6 +17,7 @@ from epipanel.functions import metrics as M
 from epipanel.operators.panel import current_per_key, distinct_rows, latest_values, q
 from epipanel.plans import panels
 from epipanel.sources import tables as S
+from epipanel.sources.csv import refuse_input_overlap
 
 DAY_KEYS = ["iso_code", "date"]
 
@@ -173,6 +174,8 @@ def latest_vaccination_snapshot_frame(feed: DataFrame) -> DataFrame:
 def write_table(df: DataFrame, target: str, mode: str = "overwrite",
                 as_table: bool = False) -> None:
     """Write to a catalog table (``as_table``) or a Parquet path."""
+    if not as_table:
+        refuse_input_overlap(df, target)
     if as_table:
         df.write.mode(mode).format("parquet").saveAsTable(target)
     else:

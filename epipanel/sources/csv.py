@@ -9,8 +9,6 @@ so reordered or extra columns do not shift values.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,14 +24,12 @@ _WRITE_OPTIONS = {
 }
 
 
-def _normal(path: str) -> str:
-    """Comparable form of a path: local paths absolute, without a file: scheme."""
-    p = path.rstrip("/")
-    if p.startswith("file:"):
-        p = "/" + p[len("file:"):].lstrip("/")
-    elif "://" not in p:
-        p = os.path.abspath(p)
-    return p
+def _qualified(spark: SparkSession, path: str, encoded: bool = False) -> str:
+    """A path with its file system, decoded, as Hadoop resolves it."""
+    jvm = spark._jvm
+    named = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(path) if encoded else path)
+    full = named.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(named).toUri()
+    return f"{full.getScheme()}://{full.getAuthority() or ''}{full.getPath()}".rstrip("/")
 
 
 def refuse_input_overlap(df: DataFrame, output: str) -> None:
@@ -41,9 +37,10 @@ def refuse_input_overlap(df: DataFrame, output: str) -> None:
 
     Overwriting a folder that is being read would empty it mid-job.
     """
-    out = _normal(output)
+    spark = df.sparkSession
+    out = _qualified(spark, output)
     for f in df.inputFiles():
-        src = _normal(f)
+        src = _qualified(spark, f, encoded=True)
         if src == out or src.startswith(out + "/"):
             raise ValueError(f"output {output} is also an input of this job")
 
@@ -58,8 +55,9 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None,
              date_columns: tuple[str, ...] = ()) -> DataFrame:
     """Read headed CSV by column name.
 
-    Every column is read as text first; tokens in ``NULL_TOKENS`` become null;
-    the columns of ``schema`` are then cast by name (a missing one is an
+    Every column is read as text first.  With a schema, tokens in
+    ``NULL_TOKENS`` become null in number and date columns, and only empty
+    fields in text columns, where ``NA`` or ``None`` may be a name.  The columns of ``schema`` are then cast by name (a missing one is an
     error), numbers through double so '12.0' reads as a whole count.  Without
     a schema, the named ``date_columns`` are parsed as dates and the rest stay
     text.
@@ -87,7 +85,7 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None,
         elif isinstance(f.dataType, (T.LongType, T.IntegerType, T.ShortType)):
             cols.append(F.round(c.cast("double"), 0).cast(f.dataType).alias(f.name))
         elif isinstance(f.dataType, T.StringType):
-            cols.append(c.alias(f.name))
+            cols.append(F.nullif(F.col(f"`{f.name}`"), F.lit("")).alias(f.name))
         else:
             cols.append(c.cast(f.dataType).alias(f.name))
     return raw.select(*cols)

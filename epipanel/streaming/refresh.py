@@ -4,30 +4,49 @@ Reports arrive in batches in published_at order.  A batch changes only the
 locations it carries reports for: their panel rows are recomputed from all
 their reports published up to the batch end (a late or revised report can
 change every row from its date on, and the look-ahead of the 14 rows before
-it), and replace those locations' stored rows; other locations are left
-untouched.  The end of each committed batch is recorded; a restart resumes
-after the last recorded batch, and a batch interrupted before its record is
-written is simply recomputed, which gives the same rows.
+it).  They are written to a folder of their own, and become visible when the
+batch's commit record names that folder: readers take each location's rows
+from its latest committed batch.  A stop at any moment before that leaves the
+table as it was, and a restart resumes after the last committed batch.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from epipanel.operators.panel import q
 from epipanel.plans import panels
 from epipanel.plans.publish import PANEL_SCHEMA
 from epipanel.session import fresh_dir
 from epipanel.sources import tables as S
-from epipanel.streaming.store import KeyedStore, MarkerLog
+from epipanel.streaming.store import read_or_empty
 
 
-def panel_store(spark: SparkSession, root: str, buckets: int = 64) -> KeyedStore:
-    return KeyedStore(spark, f"{root.rstrip('/')}/panel", PANEL_SCHEMA,
-                      KeyedStore.hash_bucket("location", buckets))
+COMMIT_SCHEMA = T.StructType([T.StructField("batch", T.LongType()),
+                              T.StructField("mark", T.TimestampType()),
+                              T.StructField("folder", T.StringType())])
+
+
+def _commits(spark: SparkSession, root: str) -> DataFrame:
+    return read_or_empty(spark, f"{root.rstrip('/')}/commits", COMMIT_SCHEMA)
+
+
+def read_panel(spark: SparkSession, root: str) -> DataFrame:
+    """The stored panel as of the last committed batch."""
+    batches = _commits(spark, root).orderBy("batch").collect()
+    if not batches:
+        return spark.createDataFrame([], PANEL_SCHEMA)
+    written = reduce(DataFrame.unionByName, [
+        spark.read.schema(PANEL_SCHEMA).parquet(f"{root.rstrip('/')}/{b.folder}")
+        .withColumn("__batch", F.lit(b.batch)) for b in batches])
+    latest = written.groupBy("location").agg(F.max("__batch").alias("__batch"))
+    return written.join(latest, ["location", "__batch"], "left_semi").select(*PANEL_SCHEMA.names)
 
 
 def refresh_panel(spark: SparkSession, feed: DataFrame, daily: DataFrame, root: str,
@@ -37,11 +56,11 @@ def refresh_panel(spark: SparkSession, feed: DataFrame, daily: DataFrame, root:
     ``max_batches`` stops after that many new batches, as a stop would.
     Returns the stored panel.
     """
-    store = panel_store(spark, root)
-    commits = MarkerLog(spark, f"{root.rstrip('/')}/commits")
-    last_end, last_batch = commits.latest_mark()
+    root = root.rstrip("/")
+    last_end, last_batch = _commits(spark, root).agg(F.max("mark"), F.max("batch")).first()
+    number = -1 if last_batch is None else last_batch
     done = 0
-    for number, end in enumerate(sorted(boundaries)):
+    for end in sorted(boundaries):
         if last_end is not None and end <= last_end:
             continue
         if max_batches is not None and done >= max_batches:
@@ -53,13 +72,16 @@ def refresh_panel(spark: SparkSession, feed: DataFrame, daily: DataFrame, root:
             arriving = feed.where(published)
         touched = arriving.select("location").distinct()
         history = feed.where(published).join(touched, "location", "left_semi")
-        store.replace(panels.one_shot_panel_frame(history, daily), ["location"],
-                      f"batch-{number}")
-        commits.write_frame(number, spark.range(1).select(
-            F.lit(end).cast("timestamp").alias("mark")))
+        number += 1
+        folder = f"panel/batch-{number}-{uuid.uuid4().hex[:12]}"
+        panels.one_shot_panel_frame(history, daily).select(
+            *[F.col(f.name).cast(f.dataType) for f in PANEL_SCHEMA.fields]).write.parquet(f"{root}/{folder}")
+        spark.range(1, numPartitions=1).select(
+            F.lit(number).cast("bigint").alias("batch"), F.lit(end).cast("timestamp").alias("mark"),
+            F.lit(folder).alias("folder")).write.mode("append").parquet(f"{root}/commits")
         last_end = end
         done += 1
-    return store.read()
+    return read_panel(spark, root)
 
 
 def yearly_boundaries(feed: DataFrame) -> list[dt.datetime]:
