@@ -56,9 +56,18 @@ def distinct_rows(df: DataFrame, keys: Sequence[str], cols: Sequence[str]) -> Da
 
     The copies agree in every column, so ``max`` returns the shared value
     (null only when it is null); it is deterministic and aggregates on the map
-    side.
+    side.  Text columns go into the grouping key instead, which changes no
+    group: Spark sorts all rows first when an aggregate holds text.
     """
-    return df.groupBy(*[q(k) for k in keys]).agg(*[F.max(q(c)).alias(c) for c in cols])
+    texts = _text_columns(df, cols)
+    aggs = [F.max(q(c)).alias(c) for c in cols if c not in texts]
+    grouped = df.groupBy(*[q(k) for k in [*keys, *texts]])
+    rows = grouped.agg(*aggs) if aggs else df.select(*[q(k) for k in [*keys, *texts]]).distinct()
+    return rows.select(*[q(c) for c in [*keys, *cols]])
+
+
+def _text_columns(df: DataFrame, cols: Sequence[str]) -> list[str]:
+    return [c for c in cols if isinstance(df.schema[c].dataType, T.StringType)]
 
 
 def latest_values(df: DataFrame, keys: Sequence[str], cols: Sequence[str],
@@ -67,13 +76,25 @@ def latest_values(df: DataFrame, keys: Sequence[str], cols: Sequence[str],
 
     Null if the column is null on every row of the key.  With ``with_dates``,
     ``<col>__at`` gives the order value the result came from.
+
+    With text columns, rows are first reduced per key and text, so that the
+    text, which Spark can only aggregate after a sort, is left on few rows.
     """
+    texts = _text_columns(df, cols)
+    at = {c: F.when(q(c).isNotNull(), q(order)) for c in cols}
+    if texts:
+        numbers = [c for c in cols if c not in texts]
+        df = df.groupBy(*[q(k) for k in [*keys, *texts]]).agg(
+            F.max(q(order)).alias("__order"),
+            *[F.max_by(q(c), at[c]).alias(c) for c in numbers],
+            *[F.max(at[c]).alias(f"{c}__at") for c in numbers])
+        at = {c: F.when(q(c).isNotNull(), q("__order" if c in texts else f"{c}__at"))
+              for c in cols}
     aggs = []
     for c in cols:
-        when_known = F.when(q(c).isNotNull(), q(order))
-        aggs.append(F.max_by(q(c), when_known).alias(c))
+        aggs.append(F.max_by(q(c), at[c]).alias(c))
         if with_dates:
-            aggs.append(F.max(when_known).alias(f"{c}__at"))
+            aggs.append(F.max(at[c]).alias(f"{c}__at"))
     return df.groupBy(*[q(k) for k in keys]).agg(*aggs)
 
 

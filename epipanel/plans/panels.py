@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from epipanel.functions import metrics as M
 from epipanel.functions.text import header_form
@@ -23,6 +24,7 @@ from epipanel.operators.panel import (current_per_key, distinct_rows, fill_zero,
                                       forward_fill, lead_rows, q, select_existing,
                                       unpivot_wide)
 from epipanel.sources import tables as S
+from epipanel.sources.csv import csv_scan, refuse_input_overlap
 
 KEYS = ["location", "date"]
 
@@ -31,6 +33,9 @@ FILLED_COUNTS = ["people_vaccinated", "people_fully_vaccinated", "total_vaccinat
 # Daily and per-hundred measures: a gap becomes 0, never carried.
 ZEROED_MEASURES = ["daily_vaccinations", "people_vaccinated_per_hundred",
                    "people_fully_vaccinated_per_hundred", "total_vaccinations_per_hundred"]
+# Measures that a plain vaccination file may lack.
+OPTIONAL_MEASURES = ("daily_vaccinations", "people_fully_vaccinated_per_hundred",
+                     "total_vaccinations_per_hundred")
 CLEAN_COLUMNS = KEYS + FILLED_COUNTS + ZEROED_MEASURES
 POPULATION_COLUMNS = CLEAN_COLUMNS + ["population", "unvaccinated", "unvaccinated_per_hundred"]
 FEATURE_COLUMNS = ["vaccination_level", "future_new_cases", "new_cases_per_100k",
@@ -54,27 +59,27 @@ def clean_vaccinations_frame(feed: DataFrame) -> DataFrame:
     measures take the day's own value or 0.  The feed is hash-partitioned by
     location once: the current-report aggregation on (location, date) and the
     fill window on location both reuse that partitioning.
+
+    A feed without ``published_at`` and ``report_id`` is taken to have one row
+    per location and day; optional measures that it lacks are left out.
     """
     wanted = select_existing(feed, CLEAN_COLUMNS + ["published_at", "report_id"])
     by_location = wanted.repartition(q("location"))
-    current = current_reports(by_location)
+    current = current_reports(by_location) if "published_at" in feed.columns else by_location
     filled = forward_fill(current, [c for c in FILLED_COUNTS if c in current.columns],
                           partition=["location"], order=["date"])
     return fill_zero(select_existing(filled, CLEAN_COLUMNS))
 
 
-def latest_population_frame(daily: DataFrame) -> DataFrame:
+def latest_population_frame(daily: DataFrame, keys: tuple[str, ...] = ("location",)) -> DataFrame:
     """Each location's population on the latest date it is non-null, with that date.
 
     Locations whose population is never reported are absent; 0 counts as known.
+    ``keys`` names the location, by its name, its code or both.
     """
-    known = daily.where(q("population").isNotNull()).select("location", "iso_code",
-                                                              "date", "population")
-    return known.groupBy("location").agg(
-        F.max_by("population", "date").alias("population"),
-        F.max_by("iso_code", "date").alias("iso_code"),
-        F.max("date").alias("as_of_date"),
-    ).select("location", "iso_code", "population", "as_of_date")
+    known = daily.where(q("population").isNotNull()).select(*keys, "date", "population")
+    return known.groupBy(*keys).agg(F.max_by("population", "date").alias("population"),
+                                    F.max("date").alias("as_of_date"))
 
 
 def add_population_frame(clean: DataFrame, daily: DataFrame) -> DataFrame:
@@ -127,7 +132,7 @@ def one_shot_panel_frame(feed: DataFrame, daily: DataFrame,
         "unvaccinated_per_hundred": M.unvaccinated_complement("people_vaccinated_per_hundred"),
     })
     featured = _features(derived, lead)
-    return fill_zero(featured.select(*ONE_SHOT_COLUMNS))
+    return fill_zero(select_existing(featured, ONE_SHOT_COLUMNS))
 
 
 def staged_panel_frame(feed: DataFrame, daily: DataFrame, new_wide: DataFrame,
@@ -139,7 +144,7 @@ def staged_panel_frame(feed: DataFrame, daily: DataFrame, new_wide: DataFrame,
     computed once per distinct location, not per row.
     """
     enriched = add_population_frame(clean_vaccinations_frame(feed), daily)
-    forms = (enriched.select("location").distinct()
+    forms = (feed.select("location").distinct()
              .withColumn("__form", header_form("location")))
     cases = combine_case_matrices_frame(new_wide, total_wide).select(
         F.col("location").alias("__form"), "date", "new_cases", "total_cases")
@@ -170,6 +175,30 @@ def one_shot_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return one_shot_panel_frame(S.read_feed(spark, data_dir), S.read_daily(spark, data_dir))
 
 
+def one_shot_panel_from_csv(spark: SparkSession, vaccinations: str, daily: str,
+                            output: str | None = None) -> DataFrame:
+    """The one-shot panel from two headed CSV files as published.
+
+    ``vaccinations`` has one line per location and day, ``daily`` the daily
+    case file.  Columns are found by name.  The panel lacks those of
+    ``OPTIONAL_MEASURES`` that the file lacks; any other missing column, and an
+    unreadable date or number, is an error.  With ``output`` the panel is
+    written there as Parquet and read back.
+    """
+    def declared(names: list[str]) -> T.StructType:
+        kinds = {"location": T.StringType(), "date": T.DateType()}
+        return T.StructType([T.StructField(c, kinds.get(c, T.DoubleType())) for c in names])
+
+    feed = csv_scan(spark, vaccinations, declared(CLEAN_COLUMNS), optional=OPTIONAL_MEASURES)
+    cases = csv_scan(spark, daily, declared(KEYS + ["population", "new_cases", "total_cases"]))
+    panel = one_shot_panel_frame(S.nan_to_null(feed), S.nan_to_null(cases))
+    if output is None:
+        return panel
+    refuse_input_overlap(panel, output)
+    panel.write.mode("overwrite").parquet(output)
+    return spark.read.parquet(output)
+
+
 def staged_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return staged_panel_frame(S.read_feed(spark, data_dir), S.read_daily(spark, data_dir),
                               S.read_wide(spark, data_dir, S.NEW_CASES_WIDE),
@@ -177,7 +206,7 @@ def staged_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_population(spark: SparkSession, data_dir: str) -> DataFrame:
-    return latest_population_frame(S.read_daily(spark, data_dir))
+    return latest_population_frame(S.read_daily(spark, data_dir), ("location", "iso_code"))
 
 
 # Expected-result SQL (DuckDB dialect) stating what the panels return, over views

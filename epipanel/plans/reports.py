@@ -24,8 +24,8 @@ AGGREGATE_PREFIX = "AGG_"
 def location_continents(daily: DataFrame) -> DataFrame:
     """Each location's continent from the daily file (constant per location);
     locations whose continent is always null are absent."""
-    return (daily.where(q("continent").isNotNull()).groupBy("location")
-            .agg(F.max("continent").alias("continent")))
+    return (daily.where(q("continent").isNotNull()).select("location", "continent").distinct()
+            .groupBy("location").agg(F.max("continent").alias("continent")))
 
 
 def rolling_7day_frame(daily: DataFrame) -> DataFrame:
@@ -106,7 +106,7 @@ def continent_weekly_report_frame(daily: DataFrame) -> DataFrame:
                               "iso_code").agg(
         F.sum("new_cases").alias("new_cases"), F.sum("new_deaths").alias("new_deaths"),
         F.sum("new_tests").alias("new_tests"))
-    population = panels.latest_population_frame(daily).select("iso_code", "population")
+    population = panels.latest_population_frame(daily, ("iso_code",)).select("iso_code", "population")
     weekly = area_weeks.join(population, "iso_code", "left").groupBy(
         "continent", "week_start").agg(
         F.sum("new_cases").alias("new_cases"), F.sum("new_deaths").alias("new_deaths"),

@@ -215,7 +215,7 @@ def approx_case_rate_percentiles_frame(daily: DataFrame, accuracy: int = 10000)
     rows = distinct_rows(daily.where(q("continent").isNotNull()).select(
         "iso_code", "date", "continent", "new_cases"), ["iso_code", "date"],
         ["continent", "new_cases"]).where(q("new_cases").isNotNull())
-    population = panels.latest_population_frame(daily).select("iso_code", "population")
+    population = panels.latest_population_frame(daily, ("iso_code",)).select("iso_code", "population")
     rates = rows.join(population, "iso_code", "inner").where(q("population") > 0).select(
         "continent", (q("new_cases") / q("population") * M.PER_100K).alias("rate"))
     pct = F.percentile_approx("rate", [0.5, 0.9, 0.99], accuracy)

@@ -184,10 +184,12 @@ def write_table(df: DataFrame, target: str, mode: str = "overwrite",
 
 # Entry points over a data folder.  ``output`` writes the result when given.
 
-def _emit(df: DataFrame, output: str | None, as_table: bool = False) -> DataFrame:
-    if output:
-        write_table(df, output, as_table=as_table)
-    return df
+def _emit(df: DataFrame, output: str | None) -> DataFrame:
+    """``df``, or what was written of it, so that nothing is computed twice."""
+    if not output:
+        return df
+    write_table(df, output)
+    return df.sparkSession.read.parquet(output)
 
 
 def publish_flat_table(spark: SparkSession, data_dir: str, table_name: str | None = None,

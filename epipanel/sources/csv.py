@@ -52,13 +52,14 @@ def csv_sink(df: DataFrame, output: str) -> None:
 
 
 def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None,
-             date_columns: tuple[str, ...] = ()) -> DataFrame:
+             date_columns: tuple[str, ...] = (), optional: tuple[str, ...] = ()) -> DataFrame:
     """Read headed CSV by column name.
 
     Every column is read as text first.  With a schema, tokens in
     ``NULL_TOKENS`` become null in number and date columns, and only empty
-    fields in text columns, where ``NA`` or ``None`` may be a name.  The columns of ``schema`` are then cast by name (a missing one is an
-    error), numbers through double so '12.0' reads as a whole count.  Without
+    fields in text columns, where ``NA`` or ``None`` may be a name.  The columns
+    of ``schema`` are then cast by name (a missing one is an error, unless it
+    is ``optional`` and left out), numbers through double so '12.0' reads as a whole count.  Without
     a schema, the named ``date_columns`` are parsed as dates and the rest stay
     text.
     """
@@ -74,6 +75,8 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None,
     if schema is None:
         return raw.select(*[(F.to_date(clean(c)) if c in date_columns else clean(c)).alias(c)
                             for c in raw.columns])
+    schema = T.StructType([f for f in schema.fields
+                           if f.name in raw.columns or f.name not in optional])
     missing = [f.name for f in schema.fields if f.name not in raw.columns]
     if missing:
         raise ValueError(f"missing columns: {missing}")
