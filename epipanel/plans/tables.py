@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from epipanel.functions import metrics as M
 from epipanel.operators.panel import current_per_key, distinct_rows, latest_values, q
 from epipanel.plans import panels
+from epipanel.session import fresh_dir
 from epipanel.sources import tables as S
 from epipanel.sources.csv import refuse_input_overlap
 
@@ -221,6 +222,42 @@ def build_vaccination_derived_table(spark, data_dir, output=None):
                                            S.read_daily(spark, data_dir)), output)
 
 
+def load_keyed_tables(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Load the five keyed tables under ``output``; count loaded and rejected rows of each.
+
+    A table's rows lie under ``<name>/accepted=true``.  Those with a null key, or
+    whose area is not in the location table, are kept apart under
+    ``<name>/accepted=false``.  A second run replaces the tables.  Without
+    ``output`` they go to a new folder in the shared one.
+    """
+    root = output or fresh_dir(spark, "keyed-tables")
+    daily, feed = S.read_daily(spark, data_dir), S.read_feed(spark, data_dir)
+    accepted = F.col("iso_code").isNotNull()
+    locations, report = _load_keyed(location_table_frame(daily).withColumn("accepted", accepted),
+                                    root, "location")
+    areas = locations.where("accepted").select("iso_code", F.lit(True).alias("__known"))
+    for name, rows in (("case_stats", case_stats_frame(daily)),
+                       ("testing_stats", testing_stats_frame(daily)),
+                       ("vaccination_stats", vaccination_stats_frame(feed)),
+                       ("vaccination_derived_stats", vaccination_derived_frame(feed, daily))):
+        checked = rows.join(areas, "iso_code", "left").withColumn(
+            "accepted", q("__known").isNotNull() & q("date").isNotNull()).drop("__known")
+        report = report.unionByName(_load_keyed(checked, root, name)[1])
+    return report
+
+
+def _load_keyed(rows: DataFrame, root: str, name: str) -> tuple[DataFrame, DataFrame]:
+    """The stored table, and its line of the report."""
+    path = f"{root}/{name}"
+    refuse_input_overlap(rows, path)
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy("accepted").parquet(path))
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return stored, stored.agg(F.count_if("accepted").alias("loaded_rows"),
+                              F.count_if(~q("accepted")).alias("rejected_rows")).select(
+        F.lit(name).alias("table_name"), "loaded_rows", "rejected_rows")
+
+
 def check_primary_keys(spark, data_dir):
     return check_primary_keys_frame(S.read_daily(spark, data_dir), S.read_feed(spark, data_dir))
 
@@ -333,3 +370,13 @@ SELECT location, arg_max(iso_code, date) AS iso_code, max(date) AS last_report_d
   {', '.join(_LATEST.format(c) for c in SNAPSHOT_MEASURES)}
 FROM ({panels.CURRENT_REPORTS_SQL}) GROUP BY location
 """
+
+LOAD_KEYED_TABLES_SQL = f"WITH areas AS (SELECT iso_code FROM ({BUILD_LOCATION_TABLE_SQL}))" + " UNION ALL ".join(
+    f"""
+SELECT '{name}' AS table_name, count(*) FILTER (iso_code IN (FROM areas)) AS loaded_rows,
+  count(*) FILTER (iso_code NOT IN (FROM areas)) AS rejected_rows FROM ({sql})
+""" for name, sql in (("location", BUILD_LOCATION_TABLE_SQL),
+                      ("case_stats", BUILD_CASE_STATS_TABLE_SQL),
+                      ("testing_stats", BUILD_TESTING_STATS_TABLE_SQL),
+                      ("vaccination_stats", BUILD_VACCINATION_STATS_TABLE_SQL),
+                      ("vaccination_derived_stats", BUILD_VACCINATION_DERIVED_TABLE_SQL)))

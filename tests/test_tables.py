@@ -29,6 +29,7 @@ CASES = [
      ["table_name", "iso_code", "date"]),
     ("check_foreign_keys", tables.check_foreign_keys, tables.CHECK_FOREIGN_KEYS_SQL,
      ["table_name", "iso_code"]),
+    ("load_keyed_tables", tables.load_keyed_tables, tables.LOAD_KEYED_TABLES_SQL, ["table_name"]),
     ("latest_vaccination_snapshot", tables.latest_vaccination_snapshot,
      tables.LATEST_VACCINATION_SNAPSHOT_SQL, ["location"]),
 ]
@@ -39,6 +40,24 @@ def test_matches_sql(spark, sf001, name, job, sql, keys):
     check_against_sql(job(spark, sf001), sf001, sql, keys)
 
 
+def test_loading_twice_leaves_the_same_tables(spark, sf0001, scratch):
+    first, second = (tables.load_keyed_tables(spark, sf0001, f"{scratch}/db").collect()
+                     for _ in range(2))
+    assert first == second and len(first) == 5
+    stats = spark.read.parquet(f"{scratch}/db/vaccination_stats/accepted=true")
+    assert stats.count() == stats.select(*DAY).distinct().count() == first[3]["loaded_rows"]
+
+
+@pytest.mark.parametrize("job", [tables.build_location_table, tables.build_case_stats_table,
+                                 tables.build_testing_stats_table,
+                                 tables.build_vaccination_stats_table,
+                                 tables.build_vaccination_derived_table])
+def test_tables_are_written(spark, sf0001, scratch, job):
+    written = job(spark, sf0001, f"{scratch}/out")
+    assert written.inputFiles()[0].startswith("file:") and scratch in written.inputFiles()[0]
+    assert written.count() == job(spark, sf0001).count() > 0
+
+
 def test_primary_key_check_reports_injected_violations(spark):
     # Made-up keys for the test: a repeat, a null code and a null date.
     rows = [("AAA", dt.date(2021, 1, 1)), ("AAA", dt.date(2021, 1, 1)),
