@@ -20,13 +20,15 @@ def training_rows(docs: DataFrame, labels: DataFrame, label: str, most: int,
     """At most ``most`` labelled texts outside the held-out fold: (doc_id, text, y).
 
     They are drawn by a hash of doc_id from texts of up to ``longest``
-    characters, which bounds what reaches the driver.
+    characters, which bounds what reaches the driver.  Keys are drawn first,
+    so that no text but those drawn leaves the task that reads it.
     """
     known = (labels.where(F.col(label).isNotNull()).groupBy("doc_id")
              .agg(F.max(label).alias("y")).where(fold(F.col("doc_id")) != HELD_OUT_FOLD))
-    drawn = F.xxhash64("doc_id")
-    return (docs.select("doc_id", "text").where(F.length("text") <= longest)
-            .join(known, "doc_id").orderBy(drawn, "doc_id").limit(most))
+    short = docs.select("doc_id", "text").where(F.length("text") <= longest)
+    order = [F.xxhash64("doc_id"), F.col("doc_id")]
+    drawn = short.select("doc_id").distinct().join(known, "doc_id").orderBy(*order).limit(most)
+    return short.join(F.broadcast(drawn), "doc_id").orderBy(*order).limit(most)
 
 
 class Adam:
