@@ -43,11 +43,10 @@ def with_continent_and_year(panel: DataFrame, daily: DataFrame) -> DataFrame:
 def publish_partitioned_frame(panel: DataFrame, daily: DataFrame, output: str) -> None:
     """Write the panel partitioned by continent then year, replacing the folder.
 
-    Rows are not shuffled to their partition first: a continent may hold a
-    large share of the data, and one task per partition value would carry it
-    all.  Each task writes the partitions it holds instead.
+    Rows are rebalanced by partition value, which leaves few files; a value
+    with a large share of the data is split over several tasks.
     """
-    rows = with_continent_and_year(panel, daily)
+    rows = with_continent_and_year(panel, daily).hint("rebalance", "continent", "year")
     C.refuse_input_overlap(rows, output)
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy("continent", "year").parquet(output))

@@ -175,33 +175,32 @@ def continent_coverage_daily_frame(feed: DataFrame, daily: DataFrame) -> DataFra
     first count (and its population) on its first report with a count, and
     the change on each later one.  That avoids expanding every area to every
     day; the running sum is a window per continent over at most one row per
-    calendar day.
+    calendar day, and each of its rows is repeated until the next one's date.
     """
-    population = panels.latest_population_frame(daily).select("location", "population")
-    areas = (location_continents(daily).join(population, "location", "inner")
-             .where(q("population") > 0))
+    areas = latest_values(daily, ["location"], ["continent", "population"]).where(
+        q("continent").isNotNull() & (q("population") > 0))
     current = _current(feed, ["people_vaccinated"]).join(areas, "location", "inner")
-    by_area = Window.partitionBy("location").orderBy("date")
-    counts = current.where(q("people_vaccinated").isNotNull())
-    prev = F.lag("people_vaccinated").over(by_area)
-    steps = counts.select(
+    before = (Window.partitionBy("location").orderBy("date")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    prev = F.last("people_vaccinated", ignorenulls=True).over(before)
+    counted = q("people_vaccinated").isNotNull()
+    steps = current.select(
         "continent", "date",
-        (q("people_vaccinated") - F.coalesce(prev, F.lit(0.0))).alias("d_people"),
-        F.when(prev.isNull(), q("population")).otherwise(0.0).alias("d_population"))
+        F.when(counted, q("people_vaccinated") - F.coalesce(prev, F.lit(0.0))).otherwise(0.0)
+        .alias("d_people"),
+        F.when(counted & prev.isNull(), q("population")).otherwise(0.0).alias("d_population"))
     daily_steps = steps.groupBy("continent", "date").agg(
         F.sum("d_people").alias("d_people"), F.sum("d_population").alias("d_population"))
-    spans = current.groupBy("continent").agg(F.min("date").alias("__lo"),
-                                             F.max("date").alias("__hi"))
-    calendar = spans.select("continent", F.explode(F.sequence("__lo", "__hi")).alias("date"))
-    w = (Window.partitionBy("continent").orderBy("date")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    running = calendar.join(daily_steps, ["continent", "date"], "left").select(
-        "continent", "date",
-        F.sum(F.coalesce("d_people", F.lit(0.0))).over(w).alias("__people"),
-        F.sum(F.coalesce("d_population", F.lit(0.0))).over(w).alias("__population"))
+    by_date = Window.partitionBy("continent").orderBy("date")
+    so_far = by_date.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    last_day = F.coalesce(F.date_sub(F.lead("date").over(by_date), 1), "date")
+    running = daily_steps.select(
+        "continent", "date", last_day.alias("__until"),
+        F.sum("d_people").over(so_far).alias("__people"),
+        F.sum("d_population").over(so_far).alias("__population"))
     has_count = q("__population") > 0
     return running.select(
-        "continent", "date",
+        "continent", F.explode(F.sequence("date", "__until")).alias("date"),
         F.when(has_count, q("__people")).alias("people_vaccinated"),
         F.when(has_count, q("__population")).alias("population"),
         F.when(has_count, q("__people") / q("__population") * 100.0).alias("coverage"))

@@ -136,23 +136,25 @@ def check_primary_keys_frame(daily: DataFrame, feed: DataFrame) -> DataFrame:
 
 def foreign_key_orphans(fact: DataFrame, dimension_keys: DataFrame,
                         table_name: str, key: str = "iso_code") -> DataFrame:
-    """Non-null fact keys absent from the dimension, with their fact row counts."""
-    present = fact.where(q(key).isNotNull())
-    orphans = present.join(dimension_keys, key, "left_anti")
-    return orphans.groupBy(key).agg(F.count(F.lit(1)).alias("row_count")).select(
+    """Non-null fact keys absent from the dimension, with their fact row counts.
+
+    Rows are counted per key before the join, which then sees one row per key.
+    """
+    counted = fact.where(q(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("row_count"))
+    return counted.join(dimension_keys, key, "left_anti").select(
         F.lit(table_name).alias("table_name"), key, "row_count")
 
 
 def check_foreign_keys_frame(daily: DataFrame, feed: DataFrame) -> DataFrame:
-    locations = location_table_frame(daily).select("iso_code")
-    facts = [("case_stats", case_stats_frame(daily)),
-             ("testing_stats", testing_stats_frame(daily)),
-             ("vaccination_stats", vaccination_stats_frame(feed))]
-    result = None
-    for name, fact in facts:
-        part = foreign_key_orphans(fact.select("iso_code"), locations, name)
-        result = part if result is None else result.unionByName(part)
-    return result
+    """Orphans of the fact tables, each of which has one row per area and day.
+
+    Case and testing facts have the same days, so these are counted once.
+    """
+    locations = daily.select("iso_code").distinct()
+    days = lambda rows: rows.select(*DAY_KEYS).distinct()
+    cases = foreign_key_orphans(days(daily), locations, "case_stats").withColumn(
+        "table_name", F.explode(F.array(F.lit("case_stats"), F.lit("testing_stats"))))
+    return cases.unionByName(foreign_key_orphans(days(feed), locations, "vaccination_stats"))
 
 
 SNAPSHOT_MEASURES = ["total_vaccinations", "people_vaccinated", "people_fully_vaccinated",
