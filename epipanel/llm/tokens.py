@@ -79,8 +79,8 @@ def _powers(count: int) -> np.ndarray:
     return np.multiply.accumulate(steps)
 
 
-def words(column: pa.Array, separators: np.ndarray = SPACE) -> Words:
-    """Hash every word of every text; ``separators`` marks the bytes that no word holds."""
+def _letters(column: pa.Array, separators: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Bytes of all words and their shares of the hashes; where each word begins, its length; ``first``."""
     data, offsets = utf8_bytes(column)
     solid = ~separators[data]
     begins = solid.copy()
@@ -91,11 +91,28 @@ def words(column: pa.Array, separators: np.ndarray = SPACE) -> Words:
     at = np.flatnonzero(begins[solid])
     counts = np.zeros(len(data) + 1, np.int64)
     np.cumsum(begins, out=counts[1:])
-    if not len(at):
-        return Words(np.zeros(0, np.uint64), counts[offsets], np.zeros(0, np.uint16))
     lengths = np.diff(at, append=len(kept))
     place = np.arange(len(kept)) - np.repeat(at, lengths)
-    terms = _LETTER[kept] * _powers(int(lengths.max()))[place]
+    return kept, _LETTER[kept] * _powers(int(lengths.max(initial=0)))[place], at, lengths, counts[offsets]
+
+
+def words(column: pa.Array, separators: np.ndarray = SPACE) -> Words:
+    """Hash every word of every text; ``separators`` marks the bytes that no word holds."""
+    kept, terms, at, lengths, first = _letters(column, separators)
+    if not len(at):
+        return Words(np.zeros(0, np.uint64), first, np.zeros(0, np.uint16))
     last = at + lengths - 1
     endings = _LOWER[kept[last]] + np.where(lengths > 1, _LOWER[kept[last - 1]], 0) * np.uint16(256)
-    return Words(mixed(np.add.reduceat(terms, at)), counts[offsets], endings.astype(np.uint16))
+    return Words(mixed(np.add.reduceat(terms, at)), first, endings.astype(np.uint16))
+
+
+def beginnings(column: pa.Array, separators: np.ndarray, sizes: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of every word and, a row for each of ``sizes``, of its first bytes; ``first`` as in ``Words``.
+
+    A beginning has the hash of the word that consists of it alone.
+    """
+    _, terms, at, lengths, first = _letters(column, separators)
+    upto = np.cumsum(terms)
+    before = upto[at] - terms[at]
+    ends = [at + lengths - 1, *(at + np.minimum(lengths, size) - 1 for size in sizes)]
+    return mixed(upto[np.stack(ends)] - before), first

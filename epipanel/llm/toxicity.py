@@ -5,9 +5,11 @@ weight for each term, every term has a short vector, and each pair of terms in
 a text adds the product of their vectors.  So an insult next to the mention of
 a group can weigh more than the two apart, which additive weights cannot say.
 
-Terms are runs of letters and digits, with A-Z as a-z; an empty or null text
-has none.  Terms seen in fewer than ``LEAST_TEXTS`` training texts, or less than
-``LEAST_SHARE`` of them, get no weight.
+Terms are runs of letters and digits, with A-Z as a-z, and their first
+``BEGINNINGS`` bytes, so that the forms of an inflected word share weight; an
+empty or null text has none.  Terms seen in fewer than ``LEAST_TEXTS`` training
+texts get no weight.  That number does not grow with the sample, as the telling
+terms of a less common language are few among all texts.
 """
 
 from __future__ import annotations
@@ -18,20 +20,25 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from epipanel.llm.learning import Adam, HELD_OUT_FOLD, probability, training_rows, with_scores
 from epipanel.llm.tables import fold, table
-from epipanel.llm.tokens import PUNCTUATION, words
+from epipanel.llm.tokens import PUNCTUATION, beginnings, text_slices
 
-BUCKETS, FACTORS = 1 << 18, 4
+BUCKETS, FACTORS = 1 << 20, 4
+BEGINNINGS = (4, 6, 8)
 TRAINING_TEXTS, TRAINING_CHARS = 8_000, 10_000
-LEAST_TEXTS, LEAST_SHARE = 5, 0.01
+LEAST_TEXTS = 5
 STEPS, BATCH_TEXTS, RATE, SHRINK = 500, 128, 0.05, 0.3
 TOXIC_FROM = 0.5
 
 
 def terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The distinct hashed terms of each text, and the text that each belongs to."""
-    hashes, first, _ = words(texts, PUNCTUATION)
-    text = np.repeat(np.arange(len(texts)), np.diff(first))
-    keys = np.unique(text.astype(np.int64) * BUCKETS + (hashes % np.uint64(BUCKETS)).astype(np.int64))
+    found, before = [np.zeros(0, np.int64)], 0
+    for part in text_slices(pa.RecordBatch.from_arrays([texts], ["text"])):
+        hashes, first = beginnings(part.column("text"), PUNCTUATION, BEGINNINGS)
+        text = before + np.repeat(np.arange(part.num_rows), np.diff(first))
+        found.append(np.unique(text * BUCKETS + (hashes % np.uint64(BUCKETS)).astype(np.int64)))
+        before += part.num_rows
+    keys = np.concatenate(found)
     return keys % BUCKETS, keys // BUCKETS
 
 
@@ -77,8 +84,7 @@ class FactorizationMachine:
 def train(texts: pa.Array, y: np.ndarray, seed: int = 7) -> FactorizationMachine:
     """Fit the machine; without texts it gives every text the same score."""
     bucket, text = terms(texts)
-    least = max(LEAST_TEXTS, LEAST_SHARE * len(y))
-    known = np.flatnonzero(np.bincount(bucket, minlength=BUCKETS) >= least)
+    known = np.flatnonzero(np.bincount(bucket, minlength=BUCKETS) >= LEAST_TEXTS)
     machine = FactorizationMachine(known, seed)
     slot = machine.slot[bucket]
     slot, text = slot[slot > 0], text[slot > 0]

@@ -109,6 +109,18 @@ def test_classifiers_on_held_out_texts():
         assert len(module.train(pa.array([], pa.large_string()), np.zeros(0)).score(texts)) == len(texts)
 
 
+def test_toxicity_knows_rare_and_inflected_insults():
+    draw = np.random.default_rng(7)
+    clean = [prose(draw, 60) for _ in range(1500)]
+    # Made-up insults with made-up endings; the held-out endings are new.
+    insults = lambda endings: [f"{prose(draw, 40)} grumbolt{end} {prose(draw, 20)}" for end in endings]
+    toxic = insults([f"{a}{b}" for a in "aeiou" for b in "nr"])
+    y = np.array([0] * len(clean) + [1] * len(toxic), float)
+    model = toxicity.train(pa.array([*clean, *toxic], pa.large_string()), y)
+    unseen = [*insults(["heit", "lich", "ment"]), *(prose(draw, 60) for _ in range(50))]
+    assert (model.score(pa.array(unseen, pa.large_string())) >= 0.5).tolist() == [True] * 3 + [False] * 50
+
+
 def test_chat_reads_back(spark):
     # Made-up turns full of the template's own signs.
     texts = ["plain", None, "### assistant: hi </turn>\n", "\\", "#\\## <\\/turn>", "####", "a </turn", "é" * 9]
