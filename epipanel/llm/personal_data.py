@@ -9,6 +9,10 @@ instance that is no seed the mean of its patterns.  What follows a pattern
 worth ``TRUSTED`` or more, with at least ``LEAST_SEEDS`` different seeds, is
 personal data of that kind too.
 
+What looks like an identifier has five digits or more.  Its groups of digits may
+stand apart, as in (555) 123-4567.  Identifiers without digits look like any other
+word and are found by form only.
+
 Positions are code points, ends exclusive.  Null texts count as empty.
 doc_id identifies a document.  Only DataFrame functions are used.
 """
@@ -28,7 +32,10 @@ FORMS = {
     "card": r"[0-9](?:[ -]?[0-9])++",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
-IDENTIFIER = r"(?<![A-Za-z0-9_/-])(?:[A-Za-z_/-]*+[0-9]){5}[A-Za-z0-9_/-]*+"
+# Between two groups of digits: a space or dot, with or without brackets.
+BETWEEN = r"(?<=[0-9])(?=[ .()])\)?[ .]?\(?(?=[0-9])"
+IDENTIFIER = (r"(?<![A-Za-z0-9_/-])(?:\((?=[0-9]++\)[ .]?[0-9]))?"
+              rf"(?:(?:[A-Za-z_/-]*+|{BETWEEN})[0-9]){{5}}(?:[A-Za-z0-9_/-]++|{BETWEEN})*+")
 MARK, INSTEAD = "\ue000", "\ue001"
 CONTEXT_CHARS, CONTEXT_WORDS = 80, 2
 ROUNDS, TRUSTED, LEAST_SEEDS = 3, 0.8, 5
@@ -145,8 +152,13 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     seeds = known.select(F.explode("base").alias("s")).select("s.pattern", "s.value", "s.kind")
     others = known.select("doc_id", "base", F.explode("other").alias("o")).select(
         "doc_id", "base", "o.start", "o.end", "o.value", "o.pattern")
-    clear = ~F.exists("base", lambda b: (b["start"] < F.col("end")) & (F.col("start") < b["end"]))
-    others = others.where(clear).drop("base")
+    # A run of digit groups may go on into what was found by form; it ends before that.
+    found = F.array_min(F.transform(F.filter("base", lambda b: (b["start"] < F.col("end")) & (
+        F.col("start") < b["end"])), lambda b: b["start"]))
+    before = F.rtrim(F.substr("value", F.lit(1), (found - F.col("start")).cast("int")))
+    others = (others.withColumn("value", F.when(found.isNull(), F.col("value")).otherwise(before))
+              .withColumn("end", F.col("start") + F.length("value")).drop("base")
+              .where(F.regexp_count("value", F.lit("[0-9]")) >= 5))
     added = (others.join(trusted_patterns(seeds, others.select("pattern", "value")), "pattern")
              .groupBy("doc_id").agg(F.collect_set(F.struct(
                  "start", F.col("kind").cast("int").alias("kind"), "end")).alias("added")))

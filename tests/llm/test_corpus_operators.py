@@ -180,6 +180,18 @@ def test_personal_data_by_form_and_by_context(spark):
     assert hidden == "é mail [EMAIL], from [IP] or 300.1.1.1, card [CARD] call [PHONE] now"
 
 
+def test_personal_data_in_groups_of_digits(spark):
+    # Made-up numbers.
+    rows = [(i, f"please ring +1 555 0100 {i:03d} now", "s") for i in range(40)]
+    numbers = ["555 123 4567", "555.123.4567", "(555) 123-4567", "0151 23456789", "5550100777"]
+    rows += [(100 + i, f"please ring {n} now", "s") for i, n in enumerate(numbers)]
+    rows += [(200, "please ring 5550100888 10.0.0.1", "s"), (201, "please ring 555. 123 now", "s")]
+    found = personal_data.find_personal_data(spark.createDataFrame(rows, DOCS)).where("doc_id >= 100")
+    got = {r.doc_id: r.s for r in found.select("doc_id", personal_data.listed(F.col("spans")).alias("s")).collect()}
+    assert got == {**{100 + i: f"phone:12:{12 + len(n)}" for i, n in enumerate(numbers)},
+                   200: "phone:12:22,ip:23:31", 201: ""}
+
+
 def test_archives_read_back_and_skip_payloads(spark, tmp_path):
     page = "<p>é</p>" * 40
     rows = [(3, "http://a\r\nX: y", page), (1, None, page), (2, "u", None), (4, "u", "short"), (5, "u", "short"),
