@@ -5,9 +5,11 @@ their form.  They are the seeds of a bootstrap: the two words before a seed
 are a lexical pattern, and everything that looks like an identifier after such
 a pattern is an instance of it.  Patterns and instances form a graph.  In each
 round a pattern of a kind is worth the mean of its distinct instances, and an
-instance that is no seed the mean of its patterns.  What follows a pattern
-worth ``TRUSTED`` or more, with at least ``LEAST_SEEDS`` different seeds, is
-personal data of that kind too.
+instance that is no seed counts there with the mean of its other patterns, so
+that no pattern vouches for itself.  What follows a pattern worth ``TRUSTED`` or
+more is personal data of that kind too, if the pattern has at least
+``LEAST_SEEDS`` different seeds and they are ``LEAST_SHARE`` of its instances;
+else patterns that share their unseen instances could vouch for each other.
 
 What looks like an identifier has five digits or more.  Its groups of digits may
 stand apart, as in (555) 123-4567.  Identifiers without digits look like any other
@@ -38,7 +40,7 @@ IDENTIFIER = (r"(?<![A-Za-z0-9_/-])(?:\((?=[0-9]++\)[ .]?[0-9]))?"
               rf"(?:(?:[A-Za-z_/-]*+|{BETWEEN})[0-9]){{5}}(?:[A-Za-z0-9_/-]++|{BETWEEN})*+")
 MARK, INSTEAD = "\ue000", "\ue001"
 CONTEXT_CHARS, CONTEXT_WORDS = 80, 2
-ROUNDS, TRUSTED, LEAST_SEEDS = 3, 0.8, 5
+ROUNDS, TRUSTED, LEAST_SEEDS, LEAST_SHARE = 3, 0.8, 5, 0.5
 
 FOUND = "array<struct<start:bigint,end:bigint,value:string,before:string>>"
 
@@ -130,14 +132,17 @@ def trusted_patterns(seeds: DataFrame, others: DataFrame) -> DataFrame:
                              F.lit(True).alias("seed"))), "pattern-graph")
     for _ in range(ROUNDS):
         patterns = edges.groupBy("pattern", "kind").agg(F.avg("worth").alias("trust"))
-        reached = (edges.where("not seed").join(patterns, ["pattern", "kind"])
-                   .groupBy("value", "kind").agg(F.avg("trust").alias("gained")))
-        edges = stored(edges.join(reached, ["value", "kind"], "left").select(
+        trusts = edges.join(patterns, ["pattern", "kind"])
+        reached = (trusts.where("not seed").groupBy("value", "kind")
+                   .agg(F.sum("trust").alias("total"), F.count("*").alias("n")))
+        others_say = F.when(F.col("n") > 1, (F.col("total") - F.col("trust")) / (F.col("n") - 1))
+        edges = stored(trusts.join(reached, ["value", "kind"], "left").select(
             "pattern", "kind", "value", "seed",
-            F.when(F.col("seed"), F.col("worth")).otherwise(F.col("gained")).alias("worth")),
-            "pattern-graph")
-    return (edges.groupBy("pattern", "kind").agg(F.avg("worth").alias("trust"))
-            .where(F.col("trust") >= TRUSTED).groupBy("pattern")
+            F.when(F.col("seed"), F.col("worth")).otherwise(F.coalesce(others_say, F.lit(0.0)))
+            .alias("worth")), "pattern-graph")
+    own_seeds = F.avg((F.col("seed") & (F.col("worth") == 1)).cast("double"))
+    return (edges.groupBy("pattern", "kind").agg(F.avg("worth").alias("trust"), own_seeds.alias("share"))
+            .where((F.col("trust") >= TRUSTED) & (F.col("share") >= LEAST_SHARE)).groupBy("pattern")
             .agg(F.max(F.struct("trust", (-F.col("kind")).alias("kind"))).alias("best"))
             .select("pattern", (-F.col("best.kind")).alias("kind")))
 

@@ -192,6 +192,18 @@ def test_personal_data_in_groups_of_digits(spark):
                    200: "phone:12:22,ip:23:31", 201: ""}
 
 
+def test_patterns_do_not_vouch_for_themselves(spark):
+    # Made-up numbers: 5 phones and 10 others after one pattern, and after two that share the others.
+    phones = [(p, f"+1 555 0100 {i:03d}", 3) for p in ("order no", "item no", "part no") for i in range(5)]
+    phones += [("please ring", f"+1 555 0100 {i:03d}", 3) for i in range(20)]
+    others = [("order no", f"70000{i}") for i in range(10)] + [("please ring", "5550100777")]
+    others += [(p, f"80000{i}") for p in ("item no", "part no") for i in range(10)]
+    found = personal_data.trusted_patterns(
+        spark.createDataFrame(phones, "pattern string, value string, kind int"),
+        spark.createDataFrame(others, "pattern string, value string"))
+    assert [tuple(r) for r in found.collect()] == [("please ring", 3)]
+
+
 def test_archives_read_back_and_skip_payloads(spark, tmp_path):
     page = "<p>é</p>" * 40
     rows = [(3, "http://a\r\nX: y", page), (1, None, page), (2, "u", None), (4, "u", "short"), (5, "u", "short"),
