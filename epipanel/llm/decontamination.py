@@ -2,14 +2,16 @@
 
 Spaced seeds hash the words at fixed places of a stretch and ignore those in
 between, so a substituted word spoils only the seeds that read it.  The two
-masks below hit every stretch of 13 words of which at most 2 differ.  Seeds of
+``MASKS`` hit every stretch of 13 words of which at most 2 differ; with
+``SHORT_MASK`` they hit all of 9 to 12 of which 1 differs.  Seeds of
 documents and benchmark items are joined; around each hit the item is laid
 over the document and compared word by word.
 
 An item leaks into a document if, in some stretch of 13 aligned words, at most
 2 differ.  Items of 9 to 12 words are compared as a whole and may differ in 1
-word.  Shorter, empty and null items say nothing and match nothing.  Words are
-runs of letters and digits in lower case.  Only DataFrame functions are used.
+word.  Shorter items must occur as they are; empty and null items match nothing.
+Words are runs of letters and digits in lower case.  Only DataFrame functions are
+used.
 """
 
 from __future__ import annotations
@@ -21,6 +23,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from epipanel.llm.tables import stored, table
 
 MASKS = ((0, 1, 2, 3, 5, 6), (0, 1, 2, 4, 7, 8))
+SHORT_MASK = (0, 1, 3, 4, 5, 6)
+#: Items of fewer words must occur as they are.
 LEAST_WORDS = 9
 STRETCH, DIFFERENT = 13, 2
 #: Seeds of all benchmark items that are sent to every executor, 16 bytes each.
@@ -38,19 +42,34 @@ def normal_words(text: Column) -> Column:
     return F.filter(F.split(plain, " "), lambda w: w != "")
 
 
-def seeds(words: Column) -> Column:
-    """The seeds of all places, those of one place together."""
+def masks_for(sizes: set[int]) -> dict[tuple[int, ...], tuple[int, int]]:
+    """The masks that find items of these sizes, each with the least and most words of its items.
+
+    Sizes of ``STRETCH`` or more count as ``STRETCH``.
+    """
+    masks = {mask: (LEAST_WORDS, STRETCH) for mask in MASKS} | {SHORT_MASK: (LEAST_WORDS, STRETCH - 1)}
+    masks |= {tuple(range(n)): (n, n) for n in range(1, LEAST_WORDS)}
+    return {mask: (least, most) for mask, (least, most) in masks.items()
+            if any(least <= n <= most for n in sizes)}
+
+
+def seeds(words: Column, masks: dict[tuple[int, ...], tuple[int, int]], of_item: bool = False) -> Column:
+    """The seeds of all places, those of one place together; an item has those of its own masks only."""
+    length = F.least(F.size(words), F.lit(STRETCH))
+
     def at(place: Column) -> Column:
-        return F.array(*[F.when(place + mask[-1] < F.size(words), F.xxhash64(
-            F.lit(k), *[F.get(words, place + step) for step in mask])) for k, mask in enumerate(MASKS)])
+        return F.array(*[F.when(
+            (place + mask[-1] < F.size(words)) & (length.between(*sizes) if of_item else F.lit(True)),
+            F.xxhash64(F.lit(k), *[F.get(words, place + step) for step in mask]))
+            for k, (mask, sizes) in enumerate(masks.items())])
 
-    last = F.size(words) - min(mask[-1] for mask in MASKS) - 1
+    last = F.size(words) - min(mask[-1] for mask in masks) - 1
     return F.when(last >= 0, F.flatten(F.transform(F.sequence(F.lit(0), last), at)))
 
 
-def _placed(rows: DataFrame, key: str, place: str) -> DataFrame:
+def _placed(rows: DataFrame, key: str, place: str, masks: int) -> DataFrame:
     return (rows.select(key, F.posexplode("seeds").alias("index", "seed"))
-            .where(F.col("seed").isNotNull()).select(key, "seed", F.expr(f"index div {len(MASKS)}").cast("int").alias(place)))
+            .where(F.col("seed").isNotNull()).select(key, "seed", F.expr(f"index div {masks}").cast("int").alias(place)))
 
 
 def equal_words(words: Column, item: Column, offset: Column) -> Column:
@@ -71,18 +90,21 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     the document where the item begins (negative if its start is missing).
     """
     items = stored(benchmark.select("item_id", normal_words(F.col("text")).alias("item"))
-                   .dropDuplicates().withColumn("seeds", seeds(F.col("item")))
-                   .where(F.size("item") >= LEAST_WORDS), "benchmark-seeds")
-    wanted = _placed(items, "item_id", "item_place")
+                   .dropDuplicates().where(F.size("item") > 0), "benchmark-items")
+    length = F.least(F.size("item"), F.lit(STRETCH))
+    # Without items there is nothing to find, by whatever masks.
+    masks = masks_for({r.size for r in items.select(length.alias("size")).distinct().collect()} or {STRETCH})
+    wanted = stored(_placed(items.withColumn("seeds", seeds(F.col("item"), masks, of_item=True)),
+                            "item_id", "item_place", len(masks)), "benchmark-seeds")
     if wanted.count() <= MOST_SENT:
         wanted = F.broadcast(wanted)
     texts = docs.select("doc_id", "text")
-    own = texts.select("doc_id", bound(normal_words(F.col("text")), seeds).alias("seeds"))
-    hits = stored(_placed(own, "doc_id", "place").join(wanted, "seed")
+    own = texts.select("doc_id", bound(
+        normal_words(F.col("text")), lambda words: seeds(words, masks)).alias("seeds"))
+    hits = stored(_placed(own, "doc_id", "place", len(masks)).join(wanted, "seed")
                   .select("doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("offset"))
                   .distinct(), "seed-hits")
-    length = F.least(F.size("item"), F.lit(STRETCH))
-    allowed = F.when(length == STRETCH, DIFFERENT).otherwise(1)
+    allowed = F.when(length == STRETCH, DIFFERENT).when(length >= LEAST_WORDS, 1).otherwise(0)
     return (texts.join(hits, "doc_id").join(items.select("item_id", "item"), "item_id")
             .select("doc_id", "item_id", "offset", length.alias("stretch_words"),
                     allowed.alias("allowed"),

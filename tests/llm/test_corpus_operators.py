@@ -57,10 +57,23 @@ def test_leaks_tolerate_substituted_words(spark):
     docs = spark.createDataFrame([(i, t, "s") for i, t in enumerate(texts)], DOCS)
     items = spark.createDataFrame([(1, " ".join(item)), (2, "one two"), (3, None)], "item_id long, text string")
     found = {(r.doc_id, r.item_id): r.first_word for r in decontamination.find_leaks(docs, items).collect()}
-    assert found == {(0, 1): 0, (1, 1): 1, (6, 1): 3000}
+    assert found == {(0, 1): 0, (1, 1): 1, (6, 1): 3000, (0, 2): 0, (1, 2): 1, (5, 2): 0, (6, 2): 3000}
     assert decontamination.find_leaks(docs.limit(0), items).count() == 0
 
 
+def test_short_items_leak_too(spark):
+    word = "one two three four five six seven eight nine ten eleven twelve".split()
+    items = [(n, " ".join(word[:n])) for n in (4, 8, 9, 12)]
+    texts = {(n, at): " ".join(["so", *word[:at], "X", *word[at + 1:n]]) for n in (9, 12) for at in range(n)}
+    rows = [(n * 100 + at, text, "s") for (n, at), text in texts.items()]
+    rows += [(1, "so one two three four", "s"), (2, "one two X four", "s"), (3, "X X three four five six seven eight nine", "s")]
+    leaks = decontamination.find_leaks(spark.createDataFrame(rows, DOCS),
+                                       spark.createDataFrame(items, "item_id long, text string"))
+    found = {(r.doc_id, r.item_id) for r in leaks.collect()}
+    assert {(n * 100 + at, n) for n, at in texts} <= found
+    assert {i for d, i in found if d == 1} == {4} and not {d for d, _ in found} & {2, 3}
+
+
 def brute_groups(texts):
     sets = {}
     for i, text in texts.items():
