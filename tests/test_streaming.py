@@ -81,6 +81,27 @@ def test_restart_resumes_without_loss_or_duplicates(spark, sf0001, feed_files, t
     check_against_sql(again, sf0001, sql, keys)
 
 
+def test_a_stop_before_the_commit_loses_no_stored_row(spark, sf0001, tmp_path, monkeypatch):
+    feed = S.read_feed(spark, sf0001).dropDuplicates(["report_id"])
+    first, second = (feed.where(feed.report_id % 2 == n) for n in (0, 1))
+    store = FS.current_reports_store(spark, str(tmp_path / "table"))
+    store.upsert(first, FS._latest_report, "epoch-0")
+    before = store.read().toPandas()
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as stopped:
+        stopped.setattr(store, "_commit", stop)
+        with pytest.raises(KeyboardInterrupt):
+            store.upsert(second, FS._latest_report, "epoch-1")
+    assert_same_rows(store.read().toPandas(), before, ["location", "date"])
+    for _ in range(2):
+        store.upsert(second, FS._latest_report, "epoch-1")
+        assert_same_rows(store.read().toPandas(), panels.current_reports(feed).toPandas(),
+                         ["location", "date"])
+
+
 def test_lateness_limit_drops_late_reports(spark):
     rows = [(1, "A", dt.date(2021, 1, 1), dt.datetime(2021, 1, 15, 23, 59), 5.0),
             (2, "A", dt.date(2021, 1, 2), dt.datetime(2021, 1, 17, 0, 0), 7.0)]
