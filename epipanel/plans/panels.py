@@ -74,10 +74,12 @@ def clean_vaccinations_frame(feed: DataFrame) -> DataFrame:
 def latest_population_frame(daily: DataFrame, keys: tuple[str, ...] = ("location",)) -> DataFrame:
     """Each location's population on the latest date it is non-null, with that date.
 
-    Locations whose population is never reported are absent; 0 counts as known.
-    ``keys`` names the location, by its name, its code or both.
+    Locations whose population is never reported are absent, and so are rows
+    that name no location; 0 counts as known.  ``keys`` names the location, by
+    its name, its code or both.
     """
-    known = daily.where(q("population").isNotNull()).select(*keys, "date", "population")
+    known = (daily.select(*keys, "date", "population")
+             .dropna(subset=["population", *[k for k in keys if k == "location"]]))
     return known.groupBy(*keys).agg(F.max_by("population", "date").alias("population"),
                                     F.max("date").alias("as_of_date"))
 
@@ -187,7 +189,8 @@ def one_shot_panel_from_csv(spark: SparkSession, vaccinations: str, daily: str,
     """
     def declared(names: list[str]) -> T.StructType:
         kinds = {"location": T.StringType(), "date": T.DateType()}
-        return T.StructType([T.StructField(c, kinds.get(c, T.DoubleType())) for c in names])
+        return T.StructType([T.StructField(c, kinds.get(c, T.DoubleType()), nullable=c != "date")
+                             for c in names])
 
     feed = csv_scan(spark, vaccinations, declared(CLEAN_COLUMNS), optional=OPTIONAL_MEASURES)
     cases = csv_scan(spark, daily, declared(KEYS + ["population", "new_cases", "total_cases"]))

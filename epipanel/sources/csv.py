@@ -3,19 +3,22 @@
 The sink writes headed, comma-separated UTF-8 files: fields with commas or
 quotes are quoted with quotes doubled, null is an empty field, dates are
 YYYY-MM-DD, and surrounding spaces are kept.  The source reads such files by
-header name, maps the usual missing-value tokens to null and casts by name,
-so reordered or extra columns do not shift values.
+header name, so reordered or extra columns do not shift values.
+
+What counts as missing depends on the column.  A number is missing if its field is
+empty, ``NA`` or ``NaN``.  A date is missing only if its field is empty, and a text
+likewise: ``NA`` may be a name.  Anything else that is not a number or a date
+where one belongs fails the job.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Text read as a missing value, as spreadsheet and pandas exports write it.
-NULL_TOKENS = ["", "NA", "N/A", "NaN", "nan", "NULL", "null", "#N/A", "n/a", "<NA>", "None",
-               "-NaN", "-nan", "1.#IND", "1.#QNAN", "#NA", "#N/A N/A", "-1.#IND", "-1.#QNAN"]
+# Fields read as a missing number.
+MISSING_NUMBERS = ["", "NA", "NaN"]
 
 _WRITE_OPTIONS = {
     "header": "true", "sep": ",", "quote": '"', "escape": '"', "escapeQuotes": "true",
@@ -51,30 +54,66 @@ def csv_sink(df: DataFrame, output: str) -> None:
     df.write.mode("overwrite").options(**_WRITE_OPTIONS).csv(output)
 
 
+def _number(column: Column, kind: T.DataType, name: str) -> Column:
+    """Text as a number; whole kinds are read through double, so '12.0' is 12."""
+    # A cast alone would also take '12d', 'nan' and 'infinity' for numbers.
+    unreadable = F.raise_error(F.concat(F.lit(f"unreadable number in {name}: "), column)).cast(kind)
+    value = column.cast("double")
+    if isinstance(kind, T.IntegralType):
+        value = F.round(value, 0)
+    return (F.when(column.isin(MISSING_NUMBERS), F.lit(None))
+            .when(column.rlike(r"(?i)([0-9.][df]|nan|inf|infinity)\s*$"), unreadable).otherwise(value.cast(kind)))
+
+
+def _date(column: Column, name: str, required: bool) -> Column:
+    nothing = (F.raise_error(F.lit(f"missing date in {name}")).cast("date") if required
+               else F.lit(None).cast("date"))
+    return F.when(F.coalesce(column, F.lit("")) == "", nothing).otherwise(F.to_date(column))
+
+
+def infer_schema(raw: DataFrame, date_columns: tuple[str, ...] = ()) -> T.StructType:
+    """Types for text columns, from one pass over all their fields.
+
+    A column is bigint if each field that is not missing is a whole number,
+    double if each is a number or none is left, date if it is named in
+    ``date_columns``, and else text.
+    """
+    names = [c for c in raw.columns if c not in date_columns]
+    fields = {c: F.when(~F.col(f"`{c}`").isin(MISSING_NUMBERS), F.col(f"`{c}`")) for c in names}
+    whole = r"^\s*[+-]?[0-9]{1,18}\s*$"
+    number = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+    row = raw.agg(F.lit(0), *[F.struct(
+        F.count(c).alias("known"), F.count_if(c.rlike(whole)).alias("whole"),
+        F.count_if(c.rlike(number)).alias("number")) for c in fields.values()]).first()
+
+    def kind(found) -> T.DataType:
+        if found["known"] and found["whole"] == found["known"]:
+            return T.LongType()
+        return T.DoubleType() if found["number"] == found["known"] else T.StringType()
+
+    kinds = {name: kind(found) for name, found in zip(names, row[1:])}
+    return T.StructType([T.StructField(c, kinds.get(c, T.DateType())) for c in raw.columns])
+
+
 def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None,
-             date_columns: tuple[str, ...] = (), optional: tuple[str, ...] = ()) -> DataFrame:
+             date_columns: tuple[str, ...] = (), optional: tuple[str, ...] = (),
+             line_breaks: bool = False) -> DataFrame:
     """Read headed CSV by column name.
 
-    Every column is read as text first.  With a schema, tokens in
-    ``NULL_TOKENS`` become null in number and date columns, and only empty
-    fields in text columns, where ``NA`` or ``None`` may be a name.  The columns
-    of ``schema`` are then cast by name (a missing one is an error, unless it
-    is ``optional`` and left out), numbers through double so '12.0' reads as a whole count.  Without
-    a schema, the named ``date_columns`` are parsed as dates and the rest stay
-    text.
+    The columns of ``schema`` are found by name.  A missing one is an error,
+    unless it is ``optional`` and left out; so is an empty date in a column that
+    may not be null.  Without a schema all columns are kept, and their types are
+    inferred from the whole file; ``date_columns`` names those that hold dates.
+
+    Large files are read in pieces by many tasks.  Fields that hold line breaks
+    prevent that: set ``line_breaks`` to read them, one task per file.
     """
     raw = (spark.read.option("header", "true").option("quote", '"').option("escape", '"')
-           .option("multiLine", "true").option("inferSchema", "false")
+           .option("multiLine", str(line_breaks).lower()).option("inferSchema", "false")
            .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
            .option("nullValue", "\u0000").csv(path))
-
-    def clean(name: str):
-        c = F.col(f"`{name}`")
-        return F.when(c.isin(NULL_TOKENS), F.lit(None)).otherwise(c)
-
     if schema is None:
-        return raw.select(*[(F.to_date(clean(c)) if c in date_columns else clean(c)).alias(c)
-                            for c in raw.columns])
+        schema = infer_schema(raw, date_columns)
     schema = T.StructType([f for f in schema.fields
                            if f.name in raw.columns or f.name not in optional])
     missing = [f.name for f in schema.fields if f.name not in raw.columns]
@@ -82,13 +121,14 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None,
         raise ValueError(f"missing columns: {missing}")
     cols = []
     for f in schema.fields:
-        c = clean(f.name)
+        c = F.col(f"`{f.name}`")
         if isinstance(f.dataType, T.DateType):
-            cols.append(F.to_date(c).alias(f.name))
-        elif isinstance(f.dataType, (T.LongType, T.IntegerType, T.ShortType)):
-            cols.append(F.round(c.cast("double"), 0).cast(f.dataType).alias(f.name))
+            c = _date(c, f.name, not f.nullable)
+        elif isinstance(f.dataType, T.NumericType):
+            c = _number(c, f.dataType, f.name)
         elif isinstance(f.dataType, T.StringType):
-            cols.append(F.nullif(F.col(f"`{f.name}`"), F.lit("")).alias(f.name))
+            c = F.nullif(c, F.lit(""))
         else:
-            cols.append(c.cast(f.dataType).alias(f.name))
+            c = F.nullif(c, F.lit("")).cast(f.dataType)
+        cols.append(c.alias(f.name))
     return raw.select(*cols)
