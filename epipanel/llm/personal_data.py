@@ -21,7 +21,9 @@ doc_id identifies a document.  Only DataFrame functions are used.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from epipanel.llm.tables import stored, table
 
@@ -43,31 +45,52 @@ CONTEXT_CHARS, CONTEXT_WORDS = 80, 2
 ROUNDS, TRUSTED, LEAST_SEEDS, LEAST_SHARE = 3, 0.8, 5, 0.5
 
 FOUND = "array<struct<start:bigint,end:bigint,value:string,before:string>>"
+BLOCK_BITS, PIECE_CHARS = 6, 1024
+
+
+def let(value: Column, body: Callable) -> Column:
+    """``body(value)``, with ``value`` computed once however often ``body`` uses it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def running(values: Column, join: Callable, body: Callable) -> Column:
+    """``body(before)``, where ``before(i)`` joins all values ahead of place i, from 0 on.
+
+    Values are joined in blocks first.  An aggregate that collected results as it
+    went along would copy all of them at every step.
+    """
+    total = lambda part: F.aggregate(part, F.lit(0).cast("bigint"), join)
+    block = lambda i: F.shiftright(i, BLOCK_BITS)
+    size = 1 << BLOCK_BITS
+
+    def by_block(values: Column) -> Column:
+        numbers = F.sequence(F.lit(0), block(F.size(values)))
+        blocks = F.transform(numbers, lambda b: total(F.slice(values, b * size + 1, F.lit(size))))
+        ahead = let(blocks, lambda found: F.transform(numbers, lambda b: total(F.slice(found, F.lit(1), b))))
+        return let(ahead, lambda until: body(lambda i: join(F.get(until, block(i)), total(
+            F.slice(values, block(i) * size + 1, i - block(i) * size)))))
+
+    return let(values, by_block)
 
 
 def matches(text: Column, form: str) -> Column:
     """All matches in order, with their place and the characters before each."""
     marked = F.regexp_replace(F.translate(text, MARK, INSTEAD), form, f"{MARK}$0{MARK}")
-    nothing = F.lit(None).cast("string")
-    none = F.array().cast(FOUND)
-
-    def take(state: Column, part: Column) -> Column:
-        """Parts outside and inside the marks take turns; ``before`` is set inside."""
-        end = state["at"] + F.length(part)
-        match = F.struct(state["at"].alias("start"), end.alias("end"), part.alias("value"),
-                         state["before"].alias("before"))
-        inside = state["before"].isNotNull()
-        return F.struct(
-            end.alias("at"),
-            F.when(~inside, F.right(part, F.lit(CONTEXT_CHARS))).alias("before"),
-            F.when(inside, F.array_append(state["found"], match)).otherwise(state["found"])
-            .alias("found"))
-
-    start = F.struct(F.lit(0).cast("bigint").alias("at"), nothing.alias("before"), none.alias("found"))
+
+    def inside(parts: Column) -> Column:
+        """Parts outside and inside the marks take turns."""
+        def match(start: Callable) -> Column:
+            return F.filter(F.transform(parts, lambda part, i: F.when(i % 2 == 1, F.struct(
+                start(i).alias("start"), (start(i) + F.length(part)).alias("end"), part.alias("value"),
+                F.right(F.get(parts, i - 1), F.lit(CONTEXT_CHARS)).alias("before")))),
+                lambda found: found.isNotNull())
+
+        return running(F.transform(parts, lambda part: F.length(part).cast("bigint")),
+                       lambda x, y: x + y, match)
+
     sign = {FORMS["email"]: "@", FORMS["phone"]: "+"}.get(form)
     possible = F.contains(text, F.lit(sign)) if sign else text.rlike("[0-9]")
-    return F.when(possible, F.aggregate(F.split(marked, MARK), start, take,
-                                        lambda state: state["found"])).otherwise(none)
+    return F.when(possible, let(F.split(marked, MARK), inside)).otherwise(F.array().cast(FOUND))
 
 
 def luhn(digits: Column) -> Column:
@@ -147,6 +170,28 @@ def trusted_patterns(seeds: DataFrame, others: DataFrame) -> DataFrame:
             .select("pattern", (-F.col("best.kind")).alias("kind")))
 
 
+def _outside_base(known: DataFrame) -> DataFrame:
+    """What looks like an identifier, without what was found by form.
+
+    A run of digit groups may go on into something found by form; it ends before that.
+    """
+    form = known.select("doc_id", F.explode("base").alias("b")).select("doc_id", "b.start", "b.end")
+    other = known.select("doc_id", F.explode("other").alias("o")).select("doc_id", "o.*")
+    spans = form.withColumns({"value": F.lit(None).cast("string"), "pattern": F.lit(None).cast("string")}
+                             ).unionByName(other)
+    of_form = F.col("value").isNull()
+    here = Window.partitionBy("doc_id")
+    found = spans.withColumns({
+        "taken": F.max(F.when(of_form, F.col("end"))).over(here.orderBy("start")),
+        "next": F.min(F.when(of_form, F.col("start"))).over(here.orderBy(F.desc("start")))})
+    kept = F.rtrim(F.substr("value", F.lit(1), F.greatest(F.col("next") - F.col("start"), F.lit(0)).cast("int")))
+    return (found.where(~of_form & (F.col("taken").isNull() | (F.col("taken") <= F.col("start"))))
+            .withColumn("value", F.when(F.col("next") < F.col("end"), kept).otherwise(F.col("value")))
+            .withColumn("end", F.col("start") + F.length("value"))
+            .where(F.regexp_count("value", F.lit("[0-9]")) >= 5)
+            .select("doc_id", "start", "end", "value", "pattern"))
+
+
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """Spans of personal data in each document: doc_id, base, spans.
 
@@ -155,15 +200,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """
     known = stored(_with_base(docs), "personal-data")
     seeds = known.select(F.explode("base").alias("s")).select("s.pattern", "s.value", "s.kind")
-    others = known.select("doc_id", "base", F.explode("other").alias("o")).select(
-        "doc_id", "base", "o.start", "o.end", "o.value", "o.pattern")
-    # A run of digit groups may go on into what was found by form; it ends before that.
-    found = F.array_min(F.transform(F.filter("base", lambda b: (b["start"] < F.col("end")) & (
-        F.col("start") < b["end"])), lambda b: b["start"]))
-    before = F.rtrim(F.substr("value", F.lit(1), (found - F.col("start")).cast("int")))
-    others = (others.withColumn("value", F.when(found.isNull(), F.col("value")).otherwise(before))
-              .withColumn("end", F.col("start") + F.length("value")).drop("base")
-              .where(F.regexp_count("value", F.lit("[0-9]")) >= 5))
+    others = _outside_base(known)
     added = (others.join(trusted_patterns(seeds, others.select("pattern", "value")), "pattern")
              .groupBy("doc_id").agg(F.collect_set(F.struct(
                  "start", F.col("kind").cast("int").alias("kind"), "end")).alias("added")))
@@ -177,22 +214,25 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 def redacted(text: Column, spans: Column) -> Column:
     """``text`` with each span, or run of overlapping spans, replaced by its kind in brackets."""
     names = F.array(*[F.lit(f"[{kind.upper()}]") for kind in KINDS])
-    start = F.struct(F.lit(0).cast("bigint").alias("upto"),
-                     F.array().cast("array<string>").alias("pieces"))
-
-    def replace(state: Column, span: Column) -> Column:
-        between = F.substr(text, (state["upto"] + 1).cast("int"),
-                           (span["start"] - state["upto"]).cast("int"))
-        apart = span["start"] >= state["upto"]
-        return F.struct(F.greatest(state["upto"], span["end"]).alias("upto"),
-                        F.when(apart, F.concat(state["pieces"], F.array(
-                            between, F.get(names, span["kind"])))).otherwise(state["pieces"])
-                        .alias("pieces"))
-
-    return F.when(F.size(spans) > 0, F.aggregate(
-        spans, start, replace, lambda state: F.concat(
-            F.array_join(state["pieces"], ""),
-            F.substr(text, (state["upto"] + 1).cast("int"))))).otherwise(text)
+
+    def cut(pieces: Column, start: Column, end: Column) -> Column:
+        """Cutting a long text means reading it up to the cut, so it is cut from short pieces."""
+        first = F.floor(start / PIECE_CHARS).cast("int")
+        count = F.greatest(F.ceil(end / PIECE_CHARS).cast("int") - first, F.lit(0))
+        near = F.array_join(F.slice(pieces, first + 1, count), "")
+        return F.substr(near, (start % PIECE_CHARS + 1).cast("int"), (end - start).cast("int"))
+
+    def rewritten(pieces: Column) -> Column:
+        def parts(upto: Callable) -> Column:
+            return F.transform(spans, lambda s, i: F.when(s["start"] >= upto(i), F.concat(
+                cut(pieces, upto(i), s["start"]), F.get(names, s["kind"]))))
+
+        rest = F.substr(text, (F.array_max(F.transform(spans, lambda s: s["end"])) + 1).cast("int"))
+        return F.concat(F.array_join(running(F.transform(spans, lambda s: s["end"]),
+                                             lambda x, y: F.greatest(x, y), parts), ""), rest)
+
+    short = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PIECE_CHARS}}}"), F.lit(0))
+    return F.when(F.size(spans) > 0, let(short, rewritten)).otherwise(text)
 
 
 def listed(spans: Column) -> Column:
