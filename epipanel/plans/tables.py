@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from epipanel.functions import metrics as M
 from epipanel.operators.panel import current_per_key, distinct_rows, latest_values, q
 from epipanel.plans import panels
-from epipanel.session import fresh_dir
+from epipanel.session import fresh_dir, stored
 from epipanel.sources import tables as S
 from epipanel.sources.csv import refuse_input_overlap
 
@@ -227,17 +227,16 @@ def build_vaccination_derived_table(spark, data_dir, output=None):
 def load_keyed_tables(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the five keyed tables under ``output``; count loaded and rejected rows of each.
 
-    A table's rows lie under ``<name>/accepted=true``.  Those with a null key, or
-    whose area is not in the location table, are kept apart under
-    ``<name>/accepted=false``.  A second run replaces the tables.  Without
-    ``output`` they go to a new folder in the shared one.
+    A table lies in ``<name>``.  Rows with a null key, or whose area is not in
+    the location table, are kept apart in ``rejected/<name>``.  A second run
+    replaces both.  Without ``output`` they go to a new folder in the shared one.
     """
     root = output or fresh_dir(spark, "keyed-tables")
     daily, feed = S.read_daily(spark, data_dir), S.read_feed(spark, data_dir)
     accepted = F.col("iso_code").isNotNull()
     locations, report = _load_keyed(location_table_frame(daily).withColumn("accepted", accepted),
                                     root, "location")
-    areas = locations.where("accepted").select("iso_code", F.lit(True).alias("__known"))
+    areas = locations.select("iso_code", F.lit(True).alias("__known"))
     for name, rows in (("case_stats", case_stats_frame(daily)),
                        ("testing_stats", testing_stats_frame(daily)),
                        ("vaccination_stats", vaccination_stats_frame(feed)),
@@ -249,14 +248,17 @@ def load_keyed_tables(spark: SparkSession, data_dir: str, output: str | None = N
 
 
 def _load_keyed(rows: DataFrame, root: str, name: str) -> tuple[DataFrame, DataFrame]:
-    """The stored table, and its line of the report."""
-    path = f"{root}/{name}"
-    refuse_input_overlap(rows, path)
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-     .partitionBy("accepted").parquet(path))
-    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
-    return stored, stored.agg(F.count_if("accepted").alias("loaded_rows"),
-                              F.count_if(~q("accepted")).alias("rejected_rows")).select(
+    """The loaded table, and its line of the report."""
+    checked = stored(rows, f"checked-{name}")
+    kept = {}
+    for accepted, path in ((True, f"{root}/{name}"), (False, f"{root}/rejected/{name}")):
+        refuse_input_overlap(rows, path)
+        own = checked.where(q("accepted") == accepted).drop("accepted")
+        own.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+        kept[accepted] = rows.sparkSession.read.schema(own.schema).parquet(path)
+    count = lambda accepted: kept[accepted].select(F.lit(accepted).alias("accepted"))
+    return kept[True], count(True).unionByName(count(False)).agg(
+        F.count_if("accepted").alias("loaded_rows"), F.count_if(~q("accepted")).alias("rejected_rows")).select(
         F.lit(name).alias("table_name"), "loaded_rows", "rejected_rows")
 
 

@@ -44,10 +44,21 @@ def test_loading_twice_leaves_the_same_tables(spark, sf0001, scratch):
     first, second = (tables.load_keyed_tables(spark, sf0001, f"{scratch}/db").collect()
                      for _ in range(2))
     assert first == second and len(first) == 5
-    stats = spark.read.parquet(f"{scratch}/db/vaccination_stats/accepted=true")
+    stats = spark.read.parquet(f"{scratch}/db/vaccination_stats")
     assert stats.count() == stats.select(*DAY).distinct().count() == first[3]["loaded_rows"]
 
 
+def test_rows_of_unknown_areas_are_kept_apart(spark, sf001, scratch):
+    report = {r["table_name"]: r for r in tables.load_keyed_tables(spark, sf001, f"{scratch}/db").collect()}
+    areas = spark.read.parquet(f"{scratch}/db/location").select("iso_code")
+    for name in ("vaccination_stats", "vaccination_derived_stats"):
+        loaded = spark.read.parquet(f"{scratch}/db/{name}")
+        apart = spark.read.parquet(f"{scratch}/db/rejected/{name}")
+        assert loaded.join(areas, "iso_code", "left_anti").count() == 0
+        assert apart.join(areas, "iso_code", "left_semi").count() == 0
+        assert apart.count() == report[name]["rejected_rows"] > 0 and apart.columns == loaded.columns
+
+
 @pytest.mark.parametrize("job", [tables.build_location_table, tables.build_case_stats_table,
                                  tables.build_testing_stats_table,
                                  tables.build_vaccination_stats_table,
