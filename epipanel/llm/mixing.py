@@ -7,10 +7,10 @@ closest to one copy a document: with base rate 1 the optimum is
     rate(n) = m / (1 + (m - 1) * exp(-tilt * n / mean)),   m = max_copies
 
 for a document of n words, so each source has one dual variable, its tilt.
-Spark reduces the documents to counts per source and size; the tilt is then
-found by Newton steps on those counts, for all sources in parallel.  Rates
-become whole copies by carrying the rounding error, in words, from the largest
-documents to the smallest.
+Spark reduces the documents to counts per source and size.  Every Newton step is
+one aggregation over those counts, for all sources at once.  Rates become whole
+copies by carrying the rounding error, in words, from the largest documents to
+the smallest.
 
 Documents without words take no part (0 copies).  Null is a source of its own.
 Repeated rows are documents of their own.  Results depend on the rows alone,
@@ -29,6 +29,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 MAX_COPIES = 3
 CYCLE = (5, 2, 1)
 CELL_ROWS = 20_000
+MOST_STEPS, CLOSE_ENOUGH, WIDEST_TILT = 100, 1e-9, 1e6
 
 
 def word_count(text: Column) -> Column:
@@ -68,35 +69,56 @@ def source_targets(sizes: DataFrame, cycle: tuple[int, ...] = CYCLE,
                     .alias("target")))
 
 
-def balanced_rates(size: np.ndarray, count: np.ndarray, target: float,
-                   max_copies: int = MAX_COPIES) -> np.ndarray:
-    """Entropy-balanced copies of a document of each size, so that words add up to ``target``."""
-    words = size * count
-    total = float(words.sum())
-    if total <= 0 or target <= 0:
-        return np.zeros(len(size))
-    if target >= max_copies * total:
-        return np.full(len(size), float(max_copies))
-    scaled = size / (total / count.sum())
-
-    def rates(tilt: float) -> np.ndarray:
-        return max_copies / (1 + (max_copies - 1) * np.exp(np.clip(-tilt * scaled, -700, 700)))
-
-    low, high, tilt = -1.0, 1.0, 0.0
-    while words @ rates(low) > target:
-        low *= 2
-    while words @ rates(high) < target:
-        high *= 2
-    for _ in range(100):
-        now = rates(tilt)
-        excess = float(words @ now) - target
-        if abs(excess) <= 1e-9 * total:
+def tilted_rate(tilt: Column, scaled: Column, max_copies: int = MAX_COPIES) -> Column:
+    """Copies of a document whose size is ``scaled`` times its source's mean."""
+    return max_copies / (1 + (max_copies - 1) * F.exp(-tilt * scaled))
+
+
+def with_balanced_rates(cells: DataFrame, max_copies: int = MAX_COPIES) -> DataFrame:
+    """Add ``rate``, the entropy-balanced copies of a document of each cell.
+
+    ``cells`` has source, size, n (documents) and target (words of the source).  The
+    dual problem is solved by Newton steps that never leave the range known to
+    hold the solution.  Sums are taken as decimals, so their order changes nothing.
+    """
+    exact = lambda value: F.sum(value.cast("decimal(38,10)")).cast("double")
+    words = F.col("size") * F.col("n")
+    sources = cells.groupBy("source").agg(
+        F.sum(words).cast("double").alias("total"), (F.sum(words) / F.sum("n")).alias("mean"),
+        F.first("target").alias("target"))
+    between = (F.col("target") > 0) & (F.col("target") < max_copies * F.col("total"))
+    state = stored(sources.select("*", F.lit(0.0).alias("tilt"), F.lit(-WIDEST_TILT).alias("low"),
+                                  F.lit(WIDEST_TILT).alias("high"), between.alias("open")), "source-tilts")
+
+    def joined(state: DataFrame) -> DataFrame:
+        own = state.withColumnRenamed("source", "of").drop("target")
+        return cells.join(own, F.col("source").eqNullSafe(F.col("of"))).drop("of")
+
+    scaled = F.col("size") / F.col("mean")
+    for _ in range(MOST_STEPS):
+        rate = tilted_rate(F.col("tilt"), scaled, max_copies)
+        sums = joined(state.where("open")).groupBy("source").agg(
+            exact(words * rate).alias("taken"),
+            exact(words * scaled * rate * (1 - rate / max_copies)).alias("slope"))
+        excess = F.coalesce(F.col("taken") - F.col("target"), F.lit(0.0))
+        reach = F.greatest(F.lit(1.0), F.abs("tilt"))
+        step = F.when(F.col("slope") > 0, excess / F.col("slope")).otherwise(F.signum(excess) * reach)
+        newton = F.col("tilt") - F.greatest(-reach, F.least(step, reach))
+        moved = (state.join(sums.withColumnRenamed("source", "of"),
+                            F.col("source").eqNullSafe(F.col("of")), "left")
+                 .withColumn("open", F.col("open") & (F.abs(excess) > CLOSE_ENOUGH * F.col("total")))
+                 .withColumn("low", F.when(excess < 0, F.col("tilt")).otherwise(F.col("low")))
+                 .withColumn("high", F.when(excess > 0, F.col("tilt")).otherwise(F.col("high"))))
+        inside = (newton > F.col("low")) & (newton < F.col("high"))
+        state = stored(moved.withColumn("tilt", F.when(~F.col("open"), F.col("tilt")).when(inside, newton)
+                                        .otherwise((F.col("low") + F.col("high")) / 2))
+                       .select(state.columns), "source-tilts")
+        if not state.where("open").limit(1).count():
             break
-        low, high = (low, tilt) if excess > 0 else (tilt, high)
-        slope = float((words * scaled) @ (now * (1 - now / max_copies)))
-        step = tilt - excess / slope if slope > 0 else low
-        tilt = step if low < step < high else (low + high) / 2
-    return rates(tilt)
+    rate = (F.when(F.col("target") <= 0, 0.0).when(F.col("target") >= max_copies * F.col("total"),
+                                                   float(max_copies))
+            .otherwise(tilted_rate(F.col("tilt"), scaled, max_copies)))
+    return joined(state).select(*cells.columns, rate.alias("rate"))
 
 
 def whole_copies(size: np.ndarray, count: np.ndarray, rate: np.ndarray,
@@ -114,8 +136,7 @@ def whole_copies(size: np.ndarray, count: np.ndarray, rate: np.ndarray,
 def _cell_copies(cells: pd.DataFrame) -> pd.DataFrame:
     cells = cells.sort_values(["size", "part"], ignore_index=True)
     size, count = cells["size"].to_numpy(float), cells["n"].to_numpy(float)
-    rate = balanced_rates(size, count, float(cells["target"].iloc[0]))
-    cells["copies"] = whole_copies(size, count, rate)
+    cells["copies"] = whole_copies(size, count, cells["rate"].to_numpy())
     return cells[["source", "size", "part", "n", "copies"]]
 
 
@@ -135,9 +156,10 @@ def mix_sources(docs: DataFrame) -> DataFrame:
     dealt = (sizes.alias("d").join(amounts, (F.col("d.source").eqNullSafe(F.col("a.source")))
                                    & (F.col("d.size") == F.col("a.size")))
              .select("d.*", F.pmod(F.xxhash64("doc_id"), F.col("parts")).alias("part")))
-    cells = (dealt.where("size > 0").groupBy("source", "size", "part").agg(F.count("*").alias("n"))
-             .alias("c").join(targets.alias("t"), F.col("c.source").eqNullSafe(F.col("t.source")))
-             .select("c.*", "t.target"))
+    counted = (dealt.where("size > 0").groupBy("source", "size", "part").agg(F.count("*").alias("n"))
+               .alias("c").join(targets.alias("t"), F.col("c.source").eqNullSafe(F.col("t.source")))
+               .select("c.*", "t.target"))
+    cells = with_balanced_rates(stored(counted, "document-cells"))
     copies = cells.groupBy("source").applyInPandas(
         _cell_copies, "source string, size long, part long, n long, copies long").alias("k")
     rank = F.row_number().over(Window.partitionBy("d.source", "d.size", "d.part")
