@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from epipanel.session import fresh_dir
@@ -29,3 +31,10 @@ def fold(key: Column, folds: int = 5) -> Column:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, or the first of name_2, name_3, ... that ``df`` has no column of."""
+    taken = {column.lower() for column in df.columns}
+    names = (f"{name}_{n}" if n > 1 else name for n in itertools.count(1))
+    return next(candidate for candidate in names if candidate.lower() not in taken)
