@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from epipanel.llm.markov import Chain, Counts, Model, first_model, refit
-from epipanel.llm.tables import fold, shuffle_partitions, stored, table
+from epipanel.llm.tables import fold, stored, table, text_buckets
 from epipanel.llm.tokens import text_slices, words
 
 HELD_OUT_FOLD = 1
@@ -229,9 +229,10 @@ def score_language(docs: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", "text", "training")
     vocabulary = Vocabulary(frequent_words(docs.where("training")))
     tokens = stored(class_sequences(docs, vocabulary), "word-classes")
-    rare = stored(docs.mapInArrow(_deal_rare(vocabulary, shuffle_partitions(docs.sparkSession)),
+    buckets = text_buckets(docs)
+    rare = stored(docs.mapInArrow(_deal_rare(vocabulary, buckets),
                                   "bucket long, docs array<long>, words array<long>, about array<long>")
-                  .withColumn("parts", F.lit(shuffle_partitions(docs.sparkSession)))
+                  .withColumn("parts", F.lit(buckets))
                   .groupBy("bucket").applyInArrow(_count_rare, SUMMED_SQL)
                   .groupBy("part").applyInArrow(_sum_rare, "doc_id long, class long, x double, n double"),
                   "rare-words")

@@ -31,7 +31,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from epipanel.llm.graphs import components
-from epipanel.llm.tables import shuffle_partitions, stored, table
+from epipanel.llm.tables import stored, table, text_buckets
 from epipanel.llm.tokens import mixed, text_slices, words
 
 SHINGLE = 5
@@ -112,7 +112,7 @@ def _deal(buckets: int):
                     order = np.lexsort((t, to))
                     k, t, to = k[order], t[order], to[order]
                     used, starts = np.unique(to, return_index=True)
-                    yield _rows(used, kind, np.append(starts, len(k)), ids[t], set_a[t] % 2**31,
+                    yield _rows(used, kind, np.append(starts, len(k)), ids[t], set_a[t],
                                 np.full(len(k), buckets), k)
 
     return deal
@@ -259,9 +259,8 @@ def similar_groups(docs: DataFrame) -> DataFrame:
 
     component_id is the smallest doc_id that links reach.
     """
-    spark = docs.sparkSession
     found = stored(docs.select("doc_id", "text")
-                   .mapInArrow(_deal(shuffle_partitions(spark)), DEALT_SQL)
+                   .mapInArrow(_deal(text_buckets(docs)), DEALT_SQL)
                    .groupBy("bucket").applyInArrow(_find_shared, DEALT_SQL)
                    .groupBy("bucket").applyInArrow(_gather, FOUND_SQL), "shared-shingles")
     about = found.drop("keys")

@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from epipanel.session import fresh_dir
 
+BUCKET_BYTES = 64 << 20
+
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -29,8 +31,14 @@ def fold(key: Column, folds: int = 5) -> Column:
     return F.crc32(key.cast("string").cast("binary")) % folds
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def text_buckets(docs: DataFrame) -> int:
+    """How many buckets to deal what is drawn from ``docs`` (text) into.
+
+    A task holds one bucket at a time, so buckets grow in number with the texts, and not in size.
+    """
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    at_once = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(at_once, -(-size // BUCKET_BYTES))
 
 
 def unused_name(df: DataFrame, name: str) -> str:

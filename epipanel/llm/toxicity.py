@@ -26,7 +26,9 @@ BUCKETS, FACTORS = 1 << 20, 4
 BEGINNINGS = (4, 6, 8)
 TRAINING_TEXTS, TRAINING_CHARS = 8_000, 10_000
 LEAST_TEXTS = 5
-STEPS, BATCH_TEXTS, RATE, SHRINK = 500, 128, 0.05, 0.3
+STEPS, BATCH_TEXTS, RATE = 500, 128, 0.05
+#: Pressure towards zero.  Pairs tell more than single terms only if it leaves their vectors room.
+SHRINK = {"single": 0.3, "factors": 0.045}
 TOXIC_FROM = 0.5
 
 
@@ -77,8 +79,8 @@ class FactorizationMachine:
 
     def shrink(self, by: float) -> None:
         """Move all weights towards zero, so that terms of no account stay at zero."""
-        for name in ("single", "factors"):
-            self.weights[name] -= np.clip(self.weights[name], -by, by)
+        for name, pressure in SHRINK.items():
+            self.weights[name] -= np.clip(self.weights[name], -by * pressure, by * pressure)
 
 
 def train(texts: pa.Array, y: np.ndarray, seed: int = 7) -> FactorizationMachine:
@@ -99,7 +101,7 @@ def train(texts: pa.Array, y: np.ndarray, seed: int = 7) -> FactorizationMachine
         at = np.concatenate([np.arange(first[r], first[r + 1]) for r in now])
         own = np.repeat(np.arange(len(now)), np.diff(first)[now])
         adam.step(machine.gradients(slot[at], own, y[now]))
-        machine.shrink(adam.rate * SHRINK)
+        machine.shrink(adam.rate)
     return machine
 
 
