@@ -30,6 +30,8 @@ MAX_COPIES = 3
 CYCLE = (5, 2, 1)
 CELL_ROWS = 20_000
 MOST_STEPS, CLOSE_ENOUGH, WIDEST_TILT = 100, 1e-9, 1e6
+#: Tasks for what has one row per source; more would only add small files to each step.
+SOURCE_TASKS = 16
 
 
 def word_count(text: Column) -> Column:
@@ -88,7 +90,8 @@ def with_balanced_rates(cells: DataFrame, max_copies: int = MAX_COPIES) -> DataF
         F.first("target").alias("target"))
     between = (F.col("target") > 0) & (F.col("target") < max_copies * F.col("total"))
     state = stored(sources.select("*", F.lit(0.0).alias("tilt"), F.lit(-WIDEST_TILT).alias("low"),
-                                  F.lit(WIDEST_TILT).alias("high"), between.alias("open")), "source-tilts")
+                                  F.lit(WIDEST_TILT).alias("high"), between.alias("open"))
+                   .coalesce(SOURCE_TASKS), "source-tilts")
 
     def joined(state: DataFrame) -> DataFrame:
         own = state.withColumnRenamed("source", "of").drop("target")
@@ -112,7 +115,7 @@ def with_balanced_rates(cells: DataFrame, max_copies: int = MAX_COPIES) -> DataF
         inside = (newton > F.col("low")) & (newton < F.col("high"))
         state = stored(moved.withColumn("tilt", F.when(~F.col("open"), F.col("tilt")).when(inside, newton)
                                         .otherwise((F.col("low") + F.col("high")) / 2))
-                       .select(state.columns), "source-tilts")
+                       .select(state.columns).coalesce(SOURCE_TASKS), "source-tilts")
         if not state.where("open").limit(1).count():
             break
     rate = (F.when(F.col("target") <= 0, 0.0).when(F.col("target") >= max_copies * F.col("total"),
