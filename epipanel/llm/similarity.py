@@ -37,6 +37,8 @@ from epipanel.llm.tokens import mixed, text_slices, words
 SHINGLE = 5
 CENTRAL_ROUNDS = 2
 SLICE_BYTES = 2 << 20
+#: Classes that hold the same shingle are told apart by this many tags.
+TAGS = 1 << 48
 _FACTOR = np.uint64(0xD6E8FEB86659FD93)
 
 LONGS = pa.list_(pa.int64())
@@ -112,7 +114,7 @@ def _deal(buckets: int):
                     order = np.lexsort((t, to))
                     k, t, to = k[order], t[order], to[order]
                     used, starts = np.unique(to, return_index=True)
-                    yield _rows(used, kind, np.append(starts, len(k)), ids[t], set_a[t],
+                    yield _rows(used, kind, np.append(starts, len(k)), ids[t], set_a[t] % TAGS,
                                 np.full(len(k), buckets), k)
 
     return deal
