@@ -48,8 +48,13 @@ def test_loading_twice_leaves_the_same_tables(spark, sf0001, scratch):
     assert stats.count() == stats.select(*DAY).distinct().count() == first[3]["loaded_rows"]
 
 
-def test_rows_of_unknown_areas_are_kept_apart(spark, sf001, scratch):
-    report = {r["table_name"]: r for r in tables.load_keyed_tables(spark, sf001, f"{scratch}/db").collect()}
+def test_rows_of_unknown_areas_are_kept_apart(spark, sf0001, scratch):
+    feed, daily = (spark.read.parquet(f"{sf0001}/{name}.parquet") for name in ("vaccinations", "covid_daily"))
+    reporting = feed.join(daily, "iso_code", "left_semi").agg({"iso_code": "min"}).first()[0]
+    feed.write.parquet(f"{scratch}/in/vaccinations.parquet")
+    daily.where(daily.iso_code != reporting).write.parquet(f"{scratch}/in/covid_daily.parquet")
+    report = {r["table_name"]: r for r in tables.load_keyed_tables(
+        spark, f"{scratch}/in", f"{scratch}/db").collect()}
     areas = spark.read.parquet(f"{scratch}/db/location").select("iso_code")
     for name in ("vaccination_stats", "vaccination_derived_stats"):
         loaded = spark.read.parquet(f"{scratch}/db/{name}")
