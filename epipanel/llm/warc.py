@@ -4,12 +4,17 @@
 and parses record headers first.  Filters ``record_type = ...`` (also ``in``)
 and on any other header column are checked on the headers; payloads that they
 rule out, or that option ``payload=false`` leaves out, are not decompressed.
-Files are reached through pyarrow's file systems (local, HDFS, object stores).
+Files are reached through pyarrow's file systems (local, HDFS, object stores);
+a path without a scheme is a local one.  Every file of a folder is read, packed
+or plain, but for names that begin with ``_`` or ``.``; one that is no archive
+fails the job.
 
 The writer gives each record a gzip member of its own.  The member's header
 holds its length (extra field ``sl``), so a reader can skip it; archives
-without that field are read as well.  Files appear under their final names
-when the whole write commits; a failed or repeated task leaves none.
+without that field are read as well.  Tasks write files under their final
+names, ``written-*``.  A write that succeeds ends with a list of its files,
+``_written-*``, and only listed ones are read: what a lost or repeated task
+leaves behind does not count, and no file is ever moved.
 """
 
 from __future__ import annotations
@@ -42,14 +47,13 @@ BATCH_BYTES = 4 << 20
 READ_BYTES = 1 << 20
 MIN_REPEAT_BYTES = 100
 UNDATED = "1970-01-01T00:00:00Z"
+WRITTEN = "written-"
 
 
 def file_system(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(path) if ":" in path.split("/")[0] else (fs.LocalFileSystem(), path)
 
 
-
-
 def gzip_member(content: bytes) -> bytes:
     packer = zlib.compressobj(1, zlib.DEFLATED, -15)
     data = packer.compress(content) + packer.flush()
@@ -89,26 +93,22 @@ def record(row: dict) -> bytes:
     return gzip_member("\r\n".join(lines).encode() + b"\r\n\r\n" + http + payload + b"\r\n\r\n")
 
 
-class Inflated:
-    """One gzip member read piece by piece."""
+class Plain:
+    """One record read piece by piece."""
 
     def __init__(self, source, start: int) -> None:
         self.source, self.next, self.held = source, start, b""
-        self.unzip = zlib.decompressobj(31)
-        self.pending = b""
+
+    def _read(self, least: int) -> bytes:
+        self.source.seek(self.next)
+        data = self.source.read(min(max(least, 4096), READ_BYTES))
+        self.next += len(data)
+        return data
 
     def _more(self, least: int) -> bool:
-        if self.unzip.eof:
-            return False
-        if not self.pending:
-            self.source.seek(self.next)
-            self.pending = self.source.read(min(max(least, 4096), READ_BYTES))
-            if not self.pending:
-                raise EOFError("the archive ends inside a record")
-            self.next += len(self.pending)
-        self.held += self.unzip.decompress(self.pending, max(least, 4096))
-        self.pending = self.unzip.unconsumed_tail
-        return True
+        data = self._read(least)
+        self.held += data
+        return bool(data)
 
     def until(self, mark: bytes) -> bytes:
         while mark not in self.held:
@@ -129,6 +129,26 @@ class Inflated:
         self.held = whole[size:]
         return whole[:size]
 
+
+class Inflated(Plain):
+    """One gzip member read piece by piece."""
+
+    def __init__(self, source, start: int) -> None:
+        super().__init__(source, start)
+        self.unzip = zlib.decompressobj(31)
+        self.pending = b""
+
+    def _more(self, least: int) -> bool:
+        if self.unzip.eof:
+            return False
+        if not self.pending:
+            self.pending = self._read(least)
+            if not self.pending:
+                raise EOFError("the archive ends inside a record")
+        self.held += self.unzip.decompress(self.pending, max(least, 4096))
+        self.pending = self.unzip.unconsumed_tail
+        return True
+
     def end(self) -> int:
         """Decompress what is left and give the place after the member."""
         while self._more(READ_BYTES):
@@ -146,15 +166,20 @@ def read_records(source, size: int, wanted: dict[str, set], payload: bool) -> It
     place = 0
     while place < size:
         source.seek(place)
-        length = member_length(source.read(24))
-        member = Inflated(source, place)
-        headers = parse_headers(member.until(b"\r\n\r\n"))
+        start = source.read(24)
+        packed = start.startswith(b"\x1f\x8b")
+        if not packed and not start.startswith(b"WARC/"):
+            raise ValueError(f"no WARC record at byte {place}")
+        member = Inflated(source, place) if packed else Plain(source, place)
+        head = member.until(b"\r\n\r\n")
+        headers = parse_headers(head)
+        block = int(headers.get("content-length", 0))
+        length = member_length(start) if packed else len(head) + 4 + block + 4
         row = {name: headers.get(key) for name, key in HEADERS.items()}
         for name in ("record_id", "refers_to"):
             row[name] = row[name] and row[name].strip("<>")
         row["payload_digest"] = row["payload_digest"] and row["payload_digest"].split(":")[-1]
         if all(row[name] in values for name, values in wanted.items()):
-            block = int(headers.get("content-length", 0))
             inner = member.until(b"\r\n\r\n") if "http" in headers.get("content-type", "") else None
             http = {} if inner is None else parse_headers(inner)
             body = block - (0 if inner is None else len(inner) + 4)
@@ -194,11 +219,17 @@ class WarcReader(DataSourceReader):
     def partitions(self) -> list[ArchiveFile]:
         system, path = file_system(self.path)
         found = system.get_file_info(path)
-        files = ([found] if found.type == fs.FileType.File
-                 else system.get_file_info(fs.FileSelector(path)))
-        return [ArchiveFile(f.path, f.size) for f in sorted(files, key=lambda f: f.path)
-                if f.path.endswith(".warc.gz") and not f.base_name.startswith(("_", "."))
-                ] or [ArchiveFile("", 0)]
+        if found.type == fs.FileType.File:
+            return [ArchiveFile(found.path, found.size)]
+        inside = system.get_file_info(fs.FileSelector(path))
+        listed = set()
+        for one in inside:
+            if one.base_name.startswith("_" + WRITTEN):
+                with system.open_input_stream(one.path, compression=None) as names:
+                    listed.update(names.read().decode().split("\n"))
+        return [ArchiveFile(f.path, f.size) for f in sorted(inside, key=lambda f: f.path)
+                if f.type == fs.FileType.File and not f.base_name.startswith(("_", "."))
+                and (f.base_name in listed or not f.base_name.startswith(WRITTEN))] or [ArchiveFile("", 0)]
 
     def read(self, partition: ArchiveFile) -> Iterator[pa.RecordBatch]:
         if not partition.size:
@@ -229,7 +260,7 @@ class WarcWriter(DataSourceArrowWriter):
                     if out is None or held > FILE_BYTES:
                         if out is not None:
                             out.close()
-                        files.append(f"{path}/_{uuid.uuid4().hex}.warc.gz")
+                        files.append(f"{path}/{WRITTEN}{uuid.uuid4().hex}.warc.gz")
                         out, held = system.open_output_stream(files[-1], compression=None), 0
                     data = record(batch.slice(at, 1).to_pylist()[0])
                     out.write(data)
@@ -240,11 +271,10 @@ class WarcWriter(DataSourceArrowWriter):
         return Written(files)
 
     def commit(self, messages: list[Written]) -> None:
-        system = file_system(self.path)[0]
-        files = [name for message in messages if message for name in message.files]
-        for number, name in enumerate(sorted(files)):
-            folder, _, own = name.rpartition("/")
-            system.move(name, f"{folder}/part-{number:05d}-{own[1:]}")
+        system, path = file_system(self.path)
+        names = [name.rpartition("/")[2] for message in messages if message for name in message.files]
+        with system.open_output_stream(f"{path}/_{WRITTEN}{uuid.uuid4().hex}", compression=None) as out:
+            out.write("\n".join(sorted(names)).encode())
 
     def abort(self, messages: list[Written]) -> None:
         system = file_system(self.path)[0]
