@@ -31,7 +31,7 @@ from epipanel.llm.tables import fold, stored, table, text_buckets
 from epipanel.llm.tokens import text_slices, words
 
 HELD_OUT_FOLD = 1
-FREQUENT = 2.0**-13
+FREQUENT, MISSED = 2.0**-13, 0.25
 ENDINGS = 1024
 STATES = 6
 SAMPLE_TEXTS, SAMPLE_WORDS, SAMPLE_PASSES = 600, 2_000, 20
@@ -40,26 +40,48 @@ SLICE_BYTES = 2 << 20
 LONGS = pa.list_(pa.int64())
 
 
-def frequent_words(docs: DataFrame) -> np.ndarray:
-    """Sorted hashes of frequent words: all with a share of 2 * FREQUENT, none below FREQUENT."""
+def _word_counts(docs: DataFrame, kept) -> DataFrame:
+    """word, n, total: what ``kept(hashes)`` gives for each run of texts, summed; word 0 has all tokens as total."""
     def local(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch, max_bytes=SLICE_BYTES):
                 hashes = words(part.column("text")).hashes
-                word, n = np.unique(hashes, return_counts=True)
-                often = n >= FREQUENT * len(hashes)
+                word, n = kept(hashes)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.append(word[often].view(np.int64), 0)),
-                     pa.array(np.append(n[often], 0)),
-                     pa.array(np.append(np.zeros(often.sum(), np.int64), len(hashes)))],
-                    ["word", "n", "total"])
+                    [pa.array(np.append(word.view(np.int64), 0)), pa.array(np.append(n, 0)),
+                     pa.array(np.append(np.zeros(len(word), np.int64), len(hashes)))], ["word", "n", "total"])
 
-    counted = docs.select("text").mapInArrow(local, "word long, n long, total long").groupBy("word").agg(
+    return docs.select("text").mapInArrow(local, "word long, n long, total long").groupBy("word").agg(
         F.sum("n").alias("n"), F.sum("total").alias("total"))
-    counted = stored(counted, "frequent-words")
-    total = counted.agg(F.sum("total")).first()[0] or 0
-    rows = counted.where((F.col("n") > 0) & (F.col("n") >= FREQUENT * total)).select("word").toPandas()
-    return np.sort(rows["word"].to_numpy(np.int64).view(np.uint64))
+
+
+def frequent_words(docs: DataFrame) -> np.ndarray:
+    """Sorted hashes of all words with a share of FREQUENT or more, however the rows are dealt.
+
+    A run of texts reports words with a share of FREQUENT * MISSED or more, so at most that share of all
+    tokens goes unreported for any word.  Words that may be frequent, under 1 / (FREQUENT * (1 - MISSED)),
+    are then counted exactly.
+    """
+    def reported(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        word, n = np.unique(hashes, return_counts=True)
+        often = n >= FREQUENT * MISSED * len(hashes)
+        return word[often], n[often]
+
+    def hashes_of(rows: DataFrame) -> np.ndarray:
+        return np.sort(rows.select("word").toPandas()["word"].to_numpy(np.int64).view(np.uint64))
+
+    first = stored(_word_counts(docs, reported), "frequent-words")
+    least = FREQUENT * (first.agg(F.sum("total")).first()[0] or 0)
+    candidates = hashes_of(first.where((F.col("n") > 0) & (F.col("n") >= (1 - MISSED) * least)))
+    if not len(candidates):
+        return candidates
+
+    def counted(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        at = np.minimum(np.searchsorted(candidates, hashes), len(candidates) - 1)
+        n = np.bincount(at[candidates[at] == hashes], minlength=len(candidates))
+        return candidates[n > 0], n[n > 0]
+
+    return hashes_of(_word_counts(docs, counted).where((F.col("n") > 0) & (F.col("n") >= least)))
 
 
 class Vocabulary:
