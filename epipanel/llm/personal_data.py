@@ -11,6 +11,10 @@ more is personal data of that kind too, if the pattern has at least
 ``LEAST_SEEDS`` different seeds and they are ``LEAST_SHARE`` of its instances;
 else patterns that share their unseen instances could vouch for each other.
 
+What is found this way is a seed in turn, wherever else it stands, and may lead to
+further patterns.  The search ends when it finds no new identifier, or after
+``GENERATIONS`` of patterns.
+
 What looks like an identifier has five digits or more.  Its groups of digits may
 stand apart, as in (555) 123-4567.  Identifiers without digits look like any other
 word and are found by form only.
@@ -43,6 +47,7 @@ IDENTIFIER = (r"(?<![A-Za-z0-9_/-])(?:\((?=[0-9]++\)[ .]?[0-9]))?"
 MARK, INSTEAD = "\ue000", "\ue001"
 CONTEXT_CHARS, CONTEXT_WORDS = 80, 2
 ROUNDS, TRUSTED, LEAST_SEEDS, LEAST_SHARE = 3, 0.8, 5, 0.5
+GENERATIONS = 4
 
 FOUND = "array<struct<start:bigint,end:bigint,value:string,before:string>>"
 BLOCK_BITS, PIECE_CHARS = 6, 1024
@@ -170,6 +175,26 @@ def trusted_patterns(seeds: DataFrame, others: DataFrame) -> DataFrame:
             .select("pattern", (-F.col("best.kind")).alias("kind")))
 
 
+def discovered_patterns(seeds: DataFrame, others: DataFrame) -> DataFrame:
+    """Trusted patterns (pattern, kind) of ``seeds``, and of what such patterns find among ``others``.
+
+    An identifier found as several kinds counts as the first of them.
+    """
+    patterns = stored(trusted_patterns(seeds, others), "patterns")
+    found = None
+    for _ in range(GENERATIONS - 1):
+        new = others.join(patterns, "pattern").groupBy("value").agg(F.min("kind").alias("kind"))
+        if found is not None:
+            new = new.join(found, "value", "left_anti")
+        new = stored(new, "identifiers")
+        if new.isEmpty():
+            break
+        found = new if found is None else found.unionByName(new)
+        more = trusted_patterns(seeds.unionByName(others.join(found, "value").select(*seeds.columns)), others)
+        patterns = stored(patterns.unionByName(more.join(patterns, "pattern", "left_anti")), "patterns")
+    return patterns
+
+
 def _outside_base(known: DataFrame) -> DataFrame:
     """What looks like an identifier, without what was found by form.
 
@@ -200,8 +225,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """
     known = stored(_with_base(docs), "personal-data")
     seeds = known.select(F.explode("base").alias("s")).select("s.pattern", "s.value", "s.kind")
-    others = _outside_base(known)
-    added = (others.join(trusted_patterns(seeds, others.select("pattern", "value")), "pattern")
+    others = stored(_outside_base(known), "identifiers")
+    added = (others.join(discovered_patterns(seeds, others.select("pattern", "value")), "pattern")
              .groupBy("doc_id").agg(F.collect_set(F.struct(
                  "start", F.col("kind").cast("int").alias("kind"), "end")).alias("added")))
     plain = F.transform("base", lambda b: F.struct(b["start"].alias("start"), b["kind"].alias("kind"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+import gzip
 import hashlib
 import itertools
 import math
@@ -14,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from epipanel.llm import (chat, decontamination, language_model, markov, mixing, personal_data, quality,
-                          search, similarity, toxicity, warc)
+                          search, similarity, tokens, toxicity, warc)
 
 DOCS = "doc_id long, text string, source string"
 
@@ -217,6 +218,46 @@ def test_patterns_do_not_vouch_for_themselves(spark):
     assert [tuple(r) for r in found.collect()] == [("please ring", 3)]
 
 
+def test_found_identifiers_lead_to_new_patterns(spark):
+    # Made-up numbers: phones and ten others after "please ring"; the ten stand after "my mobile" too.
+    phones = [("please ring", f"+1 555 0100 {i:03d}", 3) for i in range(60)]
+    others = [(p, f"55501007{i}0") for p in ("please ring", "my mobile") for i in range(10)]
+    others += [("my mobile", "5550100999"), *(("order no", f"70000{i}") for i in range(10))]
+    found = personal_data.discovered_patterns(
+        spark.createDataFrame(phones, "pattern string, value string, kind int"),
+        spark.createDataFrame(others, "pattern string, value string"))
+    assert sorted(tuple(r) for r in found.collect()) == [("my mobile", 3), ("please ring", 3)]
+
+
+def test_frequent_words_do_not_depend_on_how_rows_are_dealt(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "FREQUENT", 0.02)
+    draw = np.random.default_rng(8)
+    texts = [" ".join(f"w{int(x)}" for x in draw.exponential(12, 50)) + " rare" * (i > 390) for i in range(400)]
+    counts = collections.Counter(w for t in texts for w in t.split())
+    often = [w for w, n in counts.items() if n >= 0.02 * counts.total()]
+    expected = np.sort(tokens.words(pa.array([" ".join(often)])).hashes)
+    for parts, size in ((1, 2 << 20), (7, 500), (40, 1)):
+        monkeypatch.setattr(language_model, "SLICE_BYTES", size)
+        docs = spark.createDataFrame([(t,) for t in texts], "text string").repartition(parts)
+        assert language_model.frequent_words(docs).tolist() == expected.tolist()
+
+
+def test_plain_archives_are_read_and_unlisted_files_are_not(spark, tmp_path):
+    row = {"record_id": "urn:1", "record_type": "response", "target_uri": "u", "refers_to": None,
+           "payload_digest": "d", "payload_bytes": None, "payload": b"page\r\n\r\n" * 2_000}
+    packed = [warc.record(row | {"record_id": f"urn:{i}"}) for i in range(4)]
+    (tmp_path / "a.warc").write_bytes(b"".join(gzip.decompress(r) for r in packed[:2]))
+    (tmp_path / "b.warc.gz").write_bytes(gzip.compress(gzip.decompress(packed[2])))
+    (tmp_path / "written-lost.warc.gz").write_bytes(packed[3])
+    warc.register(spark)
+    read = spark.read.format("warc").load(str(tmp_path))
+    assert {r.record_id: bytes(r.payload) for r in read.collect()} == {f"urn:{i}": row["payload"] for i in range(3)}
+    assert [r.record_id for r in read.where("record_id = 'urn:1'").select("record_id").collect()] == ["urn:1"]
+    (tmp_path / "notes.txt").write_text("no archive")
+    with pytest.raises(Exception, match="no WARC record"):
+        spark.read.format("warc").load(str(tmp_path)).collect()
+
+
 def test_archives_read_back_and_skip_payloads(spark, tmp_path):
     page = "<p>é</p>" * 40
     rows = [(3, "http://a\r\nX: y", page), (1, None, page), (2, "u", None), (4, "u", "short"), (5, "u", "short"),
