@@ -102,6 +102,27 @@ def test_a_stop_before_the_commit_loses_no_stored_row(spark, sf0001, tmp_path, m
                          ["location", "date"])
 
 
+def test_a_batch_leaves_what_earlier_ones_stored_alone(spark, sf0001, tmp_path):
+    feed = S.read_feed(spark, sf0001)
+    store = FS.current_reports_store(spark, str(tmp_path / "table"))
+    sizes = []
+    for n in range(3):
+        store.upsert(feed, None, f"epoch-{n}")
+        sizes.append(sum(f.stat().st_size for f in (tmp_path / "table" / "data").rglob("*.parquet")))
+    assert sizes[2] - sizes[1] <= 1.01 * sizes[0]
+    table = store.read()
+    assert table.count() == table.select("location", "date").distinct().count()
+
+
+@pytest.mark.parametrize("name,job,sql,keys", [j for j in JOBS if j[0] != "alerts"])
+def test_files_out_of_order_lose_no_report(spark, sf0001, feed_files, tmp_path, name, job, sql, keys):
+    source = _source_with(tmp_path, feed_files)
+    for i, n in enumerate([0, 3, 1, 4, 2]):
+        os.utime(f"{source}/{feed_files[n].name}", (1_700_000_000 + i, 1_700_000_000 + i))
+    got = job(spark, sf0001, source=source, root=str(tmp_path / "state"))
+    check_against_sql(got, sf0001, sql, keys)
+
+
 def test_lateness_limit_drops_late_reports(spark):
     rows = [(1, "A", dt.date(2021, 1, 1), dt.datetime(2021, 1, 15, 23, 59), 5.0),
             (2, "A", dt.date(2021, 1, 2), dt.datetime(2021, 1, 17, 0, 0), 7.0)]
