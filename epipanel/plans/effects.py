@@ -52,10 +52,9 @@ def _week_equations(cells: DataFrame, weeks: list[int]) -> tuple[np.ndarray, np.
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         matrix, right = np.zeros((size, size)), np.zeros((size, 2))
         for batch in batches:
-            for area in batch.column("cells").to_pylist():
-                at = np.searchsorted(weeks, [c["week"] for c in area])
-                n = np.array([c["n"] for c in area], float)
-                means = np.array([(c["x"], c["y"]) for c in area])
+            for area in batch.column("cells"):
+                week, n, x, y = (area.values.field(c).to_numpy() for c in ("week", "n", "x", "y"))
+                at, n, means = np.searchsorted(weeks, week), n.astype(float), np.stack([x, y], 1)
                 matrix[at, at] += n
                 matrix[np.ix_(at, at)] -= np.outer(n, n) / n.sum()
                 right[at] += n[:, None] * (means - n @ means / n.sum())

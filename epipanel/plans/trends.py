@@ -56,6 +56,23 @@ def split_trend(x: np.ndarray, y: np.ndarray) -> list[tuple[int, int]]:
     return cuts
 
 
+TRENDS = pa.schema([("location", pa.string()), ("trend", pa.int32()), ("first", pa.int32()),
+                    ("last", pa.int32()), ("weeks", pa.int32()), ("slope", pa.float64())])
+
+
+def _split_series(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The stretches of each location's weeks; weeks stay Arrow numbers until their location's turn."""
+    for batch in batches:
+        rows = []
+        for location, weeks in zip(*batch.columns):
+            x, y = (weeks.values.field(c).to_numpy().astype(float) for c in ("week", "level"))
+            for number, (start, end) in enumerate(split_trend(x, y), 1):
+                off = x[start:end] - x[start:end].mean()
+                slope = float(off @ y[start:end] / (off @ off)) if end - start > 1 else None
+                rows.append((location.as_py(), number, int(x[start]), int(x[end - 1]), end - start, slope))
+        yield pa.RecordBatch.from_pylist([dict(zip(TRENDS.names, row)) for row in rows], schema=TRENDS)
+
+
 def trend_breaks_frame(weekly: DataFrame) -> DataFrame:
     """Stretches of steady growth or decline of weekly_new_cases per location.
 
@@ -67,24 +84,8 @@ def trend_breaks_frame(weekly: DataFrame) -> DataFrame:
         week_number("week_start").alias("week"),
         F.log1p(F.greatest("weekly_new_cases", F.lit(0.0))).alias("level")))).alias("weeks"))
 
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for location, weeks in zip(*(c.to_pylist() for c in batch.columns)):
-                x = np.array([w["week"] for w in weeks], float)
-                y = np.array([w["level"] for w in weeks])
-                for number, (start, end) in enumerate(split_trend(x, y), 1):
-                    off = x[start:end] - x[start:end].mean()
-                    slope = float(off @ y[start:end] / (off @ off)) if end - start > 1 else None
-                    rows.append((location, number, weeks[start]["week"], weeks[end - 1]["week"],
-                                 end - start, slope))
-            yield pa.RecordBatch.from_pylist(
-                [dict(zip(schema.names, row)) for row in rows], schema=schema)
-
-    schema = pa.schema([("location", pa.string()), ("trend", pa.int32()), ("first", pa.int32()),
-                        ("last", pa.int32()), ("weeks", pa.int32()), ("slope", pa.float64())])
     found = series.mapInArrow(
-        split, "location string, trend int, first int, last int, weeks int, slope double")
+        _split_series, "location string, trend int, first int, last int, weeks int, slope double")
     monday = lambda week: F.date_from_unix_date(q(week) * 7 - 3)
     return found.select("location", "trend", monday("first").alias("start_week"),
                         monday("last").alias("end_week"), "weeks",

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 import itertools
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from epipanel.plans import effects, outcomes, trends, uncertainty
@@ -40,6 +42,20 @@ def test_cuts_equal_the_best_of_all():
         assert trends.split_trend(x, y) == every_cut(x, y)
 
 
+def test_a_task_holds_the_weeks_of_one_location_at_a_time(monkeypatch):
+    monkeypatch.setattr(trends, "split_trend", lambda x, y: [(0, len(x))])
+    weeks = [{"week": n, "level": n / 2} for n in range(160)]
+    batch = pa.RecordBatch.from_pylist([{"location": str(n), "weeks": weeks} for n in range(1000)])
+    tracemalloc.start()
+    try:
+        found = next(trends._split_series(iter([batch])))
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found.column("slope").to_pylist() == pytest.approx([0.5] * 1000)
+    assert most < 4_000_000
+
+
 def test_trends_of_a_made_up_epidemic(spark):
     cases = [10 * 2 ** n - 1 for n in range(8)] + [1280 / 2 ** n - 1 for n in range(1, 9)]
     rows = [("A", MONDAY + dt.timedelta(7 * n), float(c)) for n, c in enumerate(cases)]
