@@ -40,7 +40,7 @@ def feed_files(tmp_path_factory, sf0001):
 
 def _source_with(tmp_path, files, name="source"):
     folder = tmp_path / name
-    folder.mkdir(exist_ok=True)
+    folder.mkdir(parents=True, exist_ok=True)
     for f in files:
         shutil.copy2(f, folder / f.name)
     return str(folder)
@@ -114,6 +114,15 @@ def test_a_batch_leaves_what_earlier_ones_stored_alone(spark, sf0001, tmp_path):
     assert table.count() == table.select("location", "date").distinct().count()
 
 
+@pytest.mark.parametrize("name,job,sql,keys", JOBS, ids=[j[0] for j in JOBS])
+def test_small_part_files_of_the_table_share_a_batch(spark, sf0001, feed_files, tmp_path, name, job, sql, keys):
+    _source_with(tmp_path, feed_files, "data/vaccinations.parquet")
+    (tmp_path / "data" / "covid_daily.parquet").symlink_to(S.table_path(sf0001, S.DAILY))
+    got = job(spark, str(tmp_path / "data"), root=str(tmp_path / "state"))
+    check_against_sql(got, sf0001, sql, keys)
+    assert [f.name for f in (tmp_path / "state/checkpoint/commits").iterdir() if f.name.isdigit()] == ["0"]
+
+
 @pytest.mark.parametrize("name,job,sql,keys", [j for j in JOBS if j[0] != "alerts"])
 def test_files_out_of_order_lose_no_report(spark, sf0001, feed_files, tmp_path, name, job, sql, keys):
     source = _source_with(tmp_path, feed_files)
