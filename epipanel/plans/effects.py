@@ -132,23 +132,22 @@ def matched_frame(days: DataFrame) -> DataFrame:
     the low days are summed up in order of their rates, and each high day takes
     the difference of the running sums at both ends of its range.
     """
-    high = days.where(q("coverage") >= M.HIGH_THRESHOLD)
-    low = days.where(q("coverage") < M.MEDIUM_THRESHOLD)
     group = ["continent", "date"]
     reach = F.abs("rate") * TOLERANCE
+
+    def step(at: Column, side: int, sign: int) -> Column:
+        return F.struct(at.alias("at"), F.lit(side).alias("side"), F.lit(sign).alias("sign"))
+
     # At equal rates, a range begins before the low days and ends after them.
-    ends = high.select(*group, "location", "future", F.explode(F.array(
-        F.struct((q("rate") - reach).alias("at"), F.lit(0).alias("side"), F.lit(-1).alias("sign")),
-        F.struct((q("rate") + reach).alias("at"), F.lit(2).alias("side"), F.lit(1).alias("sign")),
-    )).alias("e")).select(*group, "location", "future", "e.*", F.lit(None).cast("double").alias("add"))
-    none = F.lit(None)
-    steps = low.select(*group, none.cast("string").alias("location"), none.cast("double").alias("future"),
-                       q("rate").alias("at"), F.lit(1).alias("side"), F.lit(0).alias("sign"),
-                       q("future").alias("add"))
+    steps = days.select(*group, "location", "future", F.explode(
+        F.when(q("coverage") >= M.HIGH_THRESHOLD, F.array(step(q("rate") - reach, 0, -1), step(q("rate") + reach, 2, 1)))
+        .when(q("coverage") < M.MEDIUM_THRESHOLD, F.array(step(q("rate"), 1, 0)))).alias("e")).select(
+        *group, F.when(F.col("e.sign") != 0, q("location")).alias("location"), "future", "e.*")
     upto = (Window.partitionBy(*group).orderBy("at", "side")
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    sums = ends.unionByName(steps).withColumns({
-        "count": F.count("add").over(upto), "sum": F.coalesce(F.sum("add").over(upto), F.lit(0.0))})
+    add = F.when(q("sign") == 0, q("future"))
+    sums = steps.withColumns({
+        "count": F.count(add).over(upto), "sum": F.coalesce(F.sum(add).over(upto), F.lit(0.0))})
     found = sums.where("sign != 0").groupBy(*group, "location").agg(
         F.max("future").alias("future"), F.sum(q("count") * q("sign")).alias("matches"),
         F.sum(q("sum") * q("sign")).alias("total"))
@@ -261,11 +260,12 @@ def within_area_coverage_effect(spark: SparkSession, data_dir: str) -> DataFrame
 
 def matched_coverage_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     daily = S.read_daily(spark, data_dir)
-    days = outcomes.location_day_frame(daily, S.read_feed(spark, data_dir))
-    ahead = Window.partitionBy("location").orderBy(F.unix_date("date")).rangeBetween(
-        outcomes.LOOK_AHEAD_DAYS, outcomes.LOOK_AHEAD_DAYS)
-    rows = days.select("location", "date", "coverage", q("weekly_cases_per_100k").alias("rate"),
-                       F.max("weekly_cases_per_100k").over(ahead).alias("future")).dropna()
+    later = outcomes.LOOK_AHEAD_DAYS
+    days = outcomes.days_with_past_week(daily, S.read_feed(spark, data_dir)).withColumn("cases_ahead", F.expr(
+        f"max(cases_7d) OVER (PARTITION BY location ORDER BY date RANGE BETWEEN {later} FOLLOWING AND {later} FOLLOWING)"))
+    rows = outcomes.with_area_population(days, daily).select(
+        "location", "date", "coverage", M.per_100k("cases_7d", "population").alias("rate"),
+        M.per_100k("cases_ahead", "population").alias("future")).dropna()
     return matched_frame(rows.join(area_continents(daily), "location"))
 
 

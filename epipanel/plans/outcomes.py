@@ -8,7 +8,7 @@ that a day without a report never counts as a day without cases.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epipanel.functions import metrics as M
@@ -76,18 +76,31 @@ def band_outcomes_frame(panel: DataFrame) -> DataFrame:
         F.avg("future_cases_per_100k").alias("mean_future_cases_per_100k"))
 
 
-def location_day_frame(daily: DataFrame, feed: DataFrame) -> DataFrame:
-    """Every area's days with the coverage known by then and the past week's case rate."""
+def days_with_past_week(daily: DataFrame, feed: DataFrame) -> DataFrame:
+    """Every location's days with the coverage known by then and the past week's cases.
+
+    Windows by location and date share one sort, also those that follow.  Their
+    ranges of days are in SQL, as ``rangeBetween`` takes no date order.
+    """
+    week = "OVER (PARTITION BY location ORDER BY date RANGE BETWEEN 6 PRECEDING AND CURRENT ROW)"
+    return asof_coverage_frame(daily, feed).withColumns({
+        "cases_7d": F.expr(f"sum(new_cases) {week}"),
+        "days_reported": F.expr(f"count(new_cases) {week}").cast("int")})
+
+
+def with_area_population(days: DataFrame, daily: DataFrame) -> DataFrame:
+    """The days of reporting areas, with the last known population."""
+    # An inner join: a semi join would be moved below the windows, which then sort again.
     areas = location_continents(daily).select("location")
     population = panels.latest_population_frame(daily).select("location", "population")
-    week = Window.partitionBy("location").orderBy(F.unix_date("date")).rangeBetween(-6, 0)
-    days = asof_coverage_frame(daily, feed).withColumns({
-        "cases_7d": F.sum("new_cases").over(week),
-        "days_reported": F.count("new_cases").over(week).cast("int")})
-    return (days.join(areas, "location", "left_semi").join(population, "location", "left")
-            .select(*KEYS, "coverage", "coverage_date",
-                    known_band("coverage").alias("vaccination_level"), "cases_7d", "days_reported",
-                    M.per_100k("cases_7d", "population").alias("weekly_cases_per_100k")))
+    return days.join(areas, "location").join(population, "location", "left")
+
+
+def location_day_frame(daily: DataFrame, feed: DataFrame) -> DataFrame:
+    """Every area's days with the coverage known by then and the past week's case rate."""
+    return with_area_population(days_with_past_week(daily, feed), daily).select(
+        *KEYS, "coverage", "coverage_date", known_band("coverage").alias("vaccination_level"),
+        "cases_7d", "days_reported", M.per_100k("cases_7d", "population").alias("weekly_cases_per_100k"))
 
 
 def lagged_fatality_frame(daily: DataFrame, feed: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import numpy as np
 import pandas as pd
@@ -74,6 +75,14 @@ def test_matched_days_equal_all_pairs(spark, data_root, folder):
                       effects.MATCHED_COVERAGE_COMPARISON_SQL, ["continent"], rtol=1e-8, atol=1e-8)
 
 
+def test_days_are_sorted_once_per_location(spark, sf0001):
+    matched = effects.matched_coverage_comparison(spark, sf0001)
+    plan = matched._jdf.queryExecution().executedPlan().toString()
+    sorts = re.findall(r"Sort \[location#\d+ ASC NULLS FIRST, .*", plan)
+    assert len([s for s in sorts if "__side" in s]) == 1
+    assert not [s for s in sorts if ", _w" in s]
+
+
 @pytest.mark.parametrize("donors", [1, 3, 40, 900])
 def test_donor_weights_meet_the_conditions_of_the_minimum(donors):
     draw = np.random.default_rng(donors)
