@@ -152,3 +152,14 @@ def test_incremental_refresh_matches_panel_after_every_batch(spark, sf0001, tmp_
         assert_same_rows(stored.toPandas(), expected.toPandas(), ["location", "date"])
     before = refresh.refresh_panel(spark, feed, daily, root, ends).toPandas()
     assert_same_rows(before, run_sql(sf0001, panels.ONE_SHOT_PANEL_SQL), ["location", "date"])
+
+
+def test_refresh_writes_only_the_rows_that_a_batch_changes(spark, sf0001, tmp_path):
+    feed, daily = S.read_feed(spark, sf0001), S.read_daily(spark, sf0001)
+    ends = [dt.datetime(2023, 6, 1), dt.datetime(2023, 6, 8)]
+    root = tmp_path / "refresh"
+    stored = refresh.refresh_panel(spark, feed, daily, str(root), ends)
+    expected = panels.one_shot_panel_frame(feed.where(feed.published_at <= ends[1]), daily)
+    assert_same_rows(stored.toPandas(), expected.toPandas(), ["location", "date"])
+    first, second = (spark.read.parquet(str(f)).count() for f in sorted((root / "panel").iterdir()))
+    assert 0 < second < first / 4
