@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from epipanel.functions.text import header_form
-from epipanel.operators.panel import distinct_rows, q, sort_panel
+from epipanel.operators.panel import q, sort_panel
 from epipanel.plans import panels
 from epipanel.plans.reports import location_continents
 from epipanel.session import fresh_dir
@@ -56,6 +58,20 @@ def read_partitioned_panel(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(PARTITIONED_SCHEMA).parquet(path)
 
 
+def _wide_row(width: int):
+    """Aggregate: the values at their places in a row of ``width`` cells, null where there is none.
+
+    Repeated rows agree in their values, so the largest is the value itself.  NaN
+    stands for null within pandas, and Spark reads it back as such.
+    """
+    @F.pandas_udf(T.ArrayType(T.DoubleType()))
+    def row(place: pd.Series, value: pd.Series) -> np.ndarray:
+        cells = np.full(width, np.nan)
+        np.fmax.at(cells, place.to_numpy(), value.to_numpy(dtype=float, na_value=np.nan))
+        return cells
+    return row
+
+
 def case_matrices_wide_frame(daily: DataFrame) -> DataFrame:
     """New and total cases as wide matrices: a row per (measure, date), a column
     per location named by its header form.
@@ -63,19 +79,26 @@ def case_matrices_wide_frame(daily: DataFrame) -> DataFrame:
     The column set is data-dependent: the distinct header forms (one per
     location) are collected to name the pivot columns, which bounds the
     collected list by the number of areas, not by the number of rows.
+
+    A wide row is as long as there are areas, so each is built on its own, from the
+    cells of its date brought together, and no task holds many of them at a time.
     """
-    days = distinct_rows(daily.select("location", "date", "new_cases", "total_cases"),
-                         ["location", "date"], ["new_cases", "total_cases"])
-    forms = days.select("location").distinct().withColumn("form", header_form("location"))
+    forms = daily.select("location").distinct().withColumn("form", header_form("location"))
     names = sorted(r["form"] for r in forms.select("form").distinct().collect())
-    long = days.join(forms, "location").select(
-        "form", "date", F.explode(F.array(
-            F.struct(F.lit("new_cases").alias("measure"), q("new_cases").alias("value")),
-            F.struct(F.lit("total_cases").alias("measure"), q("total_cases").alias("value"))
-        )).alias("m"))
-    return (long.select("form", "date", F.col("m.measure").alias("measure"),
-                        F.col("m.value").alias("value"))
-            .groupBy("measure", "date").pivot("form", names).agg(F.first("value")))
+    places = forms.join(F.broadcast(daily.sparkSession.createDataFrame(
+        list(enumerate(names)), "place int, form string")), "form").select("location", "place")
+    cells = (daily.select("location", "date", "new_cases", "total_cases").repartition("date")
+             .join(F.broadcast(places), "location")
+             .select("place", "date", F.explode(F.array(
+                 F.struct(F.lit("new_cases").alias("measure"), q("new_cases").alias("value")),
+                 F.struct(F.lit("total_cases").alias("measure"), q("total_cases").alias("value"))
+             )).alias("m")))
+    rows = (cells.select("place", "date", F.col("m.measure").alias("measure"),
+                         F.col("m.value").alias("value"))
+            .groupBy("measure", "date").agg(_wide_row(len(names))("place", "value").alias("row")))
+    # Given as text, thousands of columns reach Spark in one call instead of several each.
+    return rows.selectExpr("measure", "date", *[f"row[{i}]" for i in range(len(names))]).toDF(
+        "measure", "date", *names)
 
 
 # Entry points over a data folder.

@@ -80,3 +80,20 @@ def test_wide_export_round_trips_the_daily_values(spark, sf0001):
              + count(*) FILTER (WHERE total_cases IS NOT NULL) AS n
         FROM (SELECT DISTINCT location, date, new_cases, total_cases FROM covid_daily)""")
     assert got == expected.n[0]
+
+
+def test_wide_rows_are_built_apart_and_hold_each_cell(spark):
+    """Made-up areas, with a repeated row, an unknown value and a day without a row."""
+    day = dt.date(2021, 3, 1)
+    later = dt.date(2021, 3, 2)
+    daily = spark.createDataFrame(
+        [("B b", day, 2.0, None), ("Á a", day, 1.0, 10.0), ("Á a", day, 1.0, 10.0), ("Á a", later, -3.0, 7.0)],
+        "location string, date date, new_cases double, total_cases double")
+    wide = publish.case_matrices_wide_frame(daily)
+    assert wide.columns == ["measure", "date", "a_a", "b_b"]
+    assert sorted(map(tuple, wide.collect()), key=lambda r: r[:2]) == [
+        ("new_cases", day, 1.0, 2.0), ("new_cases", later, -3.0, None),
+        ("total_cases", day, 10.0, None), ("total_cases", later, 7.0, None)]
+    # No hash table of wide rows: it would grow with the areas times the days.
+    plan = wide._jdf.queryExecution().executedPlan().toString()
+    assert "pivotfirst" not in plan.lower()
